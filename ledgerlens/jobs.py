@@ -452,3 +452,125 @@ def nearest_passages_per_keyword(spark: SparkSession, root: str) -> DataFrame:
     return semantic.nearest_passages_per_keyword(
         read_table(spark, root, "passage_vectors"), read_table(spark, root, "keyword_vectors")
     )
+
+
+# ----------------------------------------------------------------- learned views of the vectors
+
+def _current_model_vectors(spark: SparkSession, root: str, model: str = semantic.DEFAULT_MODEL) -> DataFrame:
+    return read_table(spark, root, "passage_vectors").filter(F.col("model") == model).dropDuplicates(["rec_id", "chunk_key"])
+
+
+def approx_nearest_passages(spark: SparkSession, root: str, model: str = semantic.DEFAULT_MODEL) -> DataFrame:
+    """Approximate ten most similar passages per keyword from an inverted-file index."""
+    from ledgerlens.operators.learning import ivf_nearest
+
+    kws = semantic.keyword_vector_rows(read_table(spark, root, "keyword_vectors"), model)
+    return ivf_nearest(_current_model_vectors(spark, root, model), kws)
+
+
+def cluster_passage_vectors(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """Topic clusters of the stored passage vectors by k-means; the model is saved."""
+    from ledgerlens.operators.learning import cluster_passage_vectors as fit
+
+    assignments, model = fit(_current_model_vectors(spark, root), k=k)
+    model.write().overwrite().save(work_dir(spark, "kmeans-model"))
+    return assignments
+
+
+def value_passage_classifier(spark: SparkSession, root: str, model: str = semantic.DEFAULT_MODEL) -> DataFrame:
+    """Probability that a passage yields an accepted value, learned from past replies.
+
+    Trains on labelled passages of even ``rec_id``, saves the model and writes
+    the held-out (odd ``rec_id``) area under the ROC curve next to it.
+    """
+    from ledgerlens.operators.learning import score_passages, train_value_classifier
+
+    vecs = _current_model_vectors(spark, root, model)
+    names = _records(spark, root).select("rec_id", "filename")
+    current = replies.current_replies(_parsed(spark, root)).groupBy("filename", "chunk_key").agg(
+        F.bool_or(F.col("status") == OK).alias("label")
+    )
+    labelled = vecs.join(names, "rec_id").join(current, ["filename", "chunk_key"])
+    kw = semantic.keyword_literal(semantic.keyword_vector_rows(read_table(spark, root, "keyword_vectors"), model))
+    clf, auc = train_value_classifier(labelled, kw)
+    base = work_dir(spark, "value-classifier")
+    clf.write().overwrite().save(f"{base}/model")
+    spark.createDataFrame([(float(auc),)], "held_out_auc double").write.mode("overwrite").parquet(f"{base}/metrics")
+    return score_passages(clf, vecs, kw)
+
+
+def near_duplicate_filings(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of filings whose latest deliveries share almost all long passages."""
+    from ledgerlens.operators.duplicates import near_duplicate_filings as pairs
+
+    records = _records(spark, root)
+    latest = rec.latest_delivery(records).select("rec_id")
+    long_latest = chunks.long_chunks(records.join(latest, "rec_id", "left_semi"), keep=("filename",))
+    return pairs(long_latest)
+
+
+# ----------------------------------------------------------------- model stages
+
+def _offline_encoder_factory(width: int = 16):
+    from functools import partial
+
+    from ledgerlens.models.encoders import HashingEncoder
+
+    stops = lexical.default_stop_words()
+    return partial(HashingEncoder, width, stops), HashingEncoder(width).name
+
+
+def _offline_client_factory():
+    from ledgerlens.models.clients import RuleClient
+
+    return RuleClient
+
+
+def embed_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Embed every long passage that has no vector for the current encoder, and store the vectors.
+
+    The encoder here is the offline hashing encoder; pass a real one through
+    :func:`ledgerlens.plans.extraction.embed_passages` in production.
+    """
+    from ledgerlens.plans.extraction import embed_passages as embed
+
+    factory, name = _offline_encoder_factory()
+    records = _records(spark, root)
+    long_all = chunks.long_chunks(records)
+    backlog = vectors.embedding_backlog(long_all, read_table(spark, root, "passage_vectors"), name)
+    todo = long_all.join(backlog.select("rec_id", "chunk_key"), ["rec_id", "chunk_key"], "left_semi")
+    return _written(embed(todo, factory, name), "passage-vectors-new")
+
+
+def call_extraction_model(spark: SparkSession, root: str, run_id: str = "run-resume") -> DataFrame:
+    """Send the still-pending requests to the chat model and append every reply to a log copy."""
+    from ledgerlens.plans.extraction import call_extraction_model as call
+
+    requests = build_requests(spark, root)
+    todo = requests.join(
+        req.resume_pending_requests(requests, _replies(spark, root)).select("rec_id", "chunk_key", "feature"),
+        ["rec_id", "chunk_key", "feature"],
+        "left_semi",
+    )
+    log_path = work_dir(spark, "reply-log")
+    _replies(spark, root).withColumn("request_id", F.lit(None).cast("string")).write.parquet(log_path)
+    return call(todo, _offline_client_factory(), log_path, run_id)
+
+
+def extract_features(spark: SparkSession, root: str, year: str = DEFAULT_YEAR) -> DataFrame:
+    """The whole run for the test filings of a year with the offline encoder and client."""
+    from ledgerlens.plans.extraction import extract_features as run
+
+    factory, name = _offline_encoder_factory()
+    out = run(
+        _records(spark, root),
+        read_table(spark, root, "manifest_entries"),
+        _targets(spark, root, DEFAULT_FEATURES),
+        year,
+        factory,
+        name,
+        _offline_client_factory(),
+        work_dir(spark, "extraction-log"),
+        run_id="run-extract",
+    )
+    return out["values"]
