@@ -27,18 +27,18 @@ def delivery_order() -> Column:
     return F.struct(F.col("ingested_at"), F.col("rec_id"))
 
 
-def validate_records(records: DataFrame) -> DataFrame:
-    """Per record: ``valid``, the first failing ``reason`` and ``year_mismatch``.
+def validity_columns(records: DataFrame) -> dict[str, Column]:
+    """``valid``, ``reason`` and ``year_mismatch`` as column expressions.
 
     Reasons, in order: ``no_filename`` (null or blank), ``bad_filename`` (the
     stripped name is not ``<digits>_<yyyy>.htm``), ``no_sections`` (every section
     null or blank).  A year that disagrees with the file name is reported but
-    does not make the record invalid.
+    does not make the record invalid.  Being row-local, the same expressions
+    serve batch checks and streams.
     """
     name = strip_ws(F.col("filename"))
-    sections = section_columns(records)
     any_text = F.lit(False)
-    for c in sections:
+    for c in section_columns(records):
         any_text = any_text | F.coalesce(strip_ws(F.col(c)) != "", F.lit(False))
     well_formed = name.rlike(FILENAME_PATTERN)
     reason = (
@@ -51,12 +51,13 @@ def validate_records(records: DataFrame) -> DataFrame:
         F.col("filename").isNotNull() & well_formed & year.isNotNull(),
         year != F.regexp_extract(name, FILENAME_PATTERN, 2),
     )
-    return records.select(
-        "rec_id",
-        reason.isNull().alias("valid"),
-        reason.alias("reason"),
-        year_mismatch.alias("year_mismatch"),
-    )
+    return {"valid": reason.isNull(), "reason": reason, "year_mismatch": year_mismatch}
+
+
+def validate_records(records: DataFrame) -> DataFrame:
+    """Per record: ``valid``, the first failing ``reason`` and ``year_mismatch``."""
+    cols = validity_columns(records)
+    return records.select("rec_id", *[c.alias(n) for n, c in cols.items()])
 
 
 def route_records(records: DataFrame, checked: DataFrame, clean_path: str, quarantine_path: str) -> None:
