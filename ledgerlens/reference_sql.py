@@ -1,9 +1,197 @@
 """DuckDB SQL stating what some queries return, used to test the Spark jobs.
 
 Each statement runs over the filing tables registered as views under their
-table names.  Only queries whose result SQL can state exactly are listed.
+table names.  Only queries whose result plain SQL can state exactly are
+listed; queries that depend on strict JSON parsing, term extraction or
+approximate methods are tested against brute-force versions instead.
 """
 
 from __future__ import annotations
 
-ALL: dict[str, str] = {}
+# Section columns of a delivered record, in the order of the report items.
+SECTIONS = [
+    "section_1", "section_1A", "section_1B", "section_2", "section_3", "section_4", "section_5",
+    "section_6", "section_7", "section_7A", "section_8", "section_9", "section_9A", "section_9B",
+    "section_10", "section_11", "section_12", "section_13", "section_14", "section_15",
+]
+
+# Python's white-space set: Unicode space separators, U+0009-U+000D, U+001C-U+001F, U+0085.
+WS = r"[\p{Z}\x{09}-\x{0D}\x{1C}-\x{1F}\x{85}]"
+
+
+def _strip(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{WS}+|{WS}+$', '', 'g')"
+
+
+WELL_FORMED = r"'^(\d+)_(\d{4})\.htm$'"
+
+CHUNKS_CTE = f"""
+sections AS (
+    SELECT rec_id, section, text
+    FROM (UNPIVOT report_records ON {", ".join(SECTIONS)} INTO NAME section VALUE text)
+    WHERE text IS NOT NULL AND text <> ''
+),
+lines AS (
+    SELECT rec_id, section,
+           UNNEST(string_split(text, chr(10))) AS line,
+           UNNEST(range(len(string_split(text, chr(10))))) AS line_idx
+    FROM sections
+),
+chunks AS (
+    SELECT rec_id, section, CAST(line_idx AS INTEGER) AS line_idx,
+           section || '_line_' || CAST(line_idx AS VARCHAR) AS chunk_key,
+           content,
+           CAST(len(regexp_extract_all(content, '[^\\p{{Z}}\\x{{09}}-\\x{{0D}}\\x{{1C}}-\\x{{1F}}\\x{{85}}]+')) AS INTEGER) AS n_tokens
+    FROM (SELECT *, {_strip("line")} AS content FROM lines)
+    WHERE content <> ''
+)"""
+
+CHUNK_DOCUMENTS = f"""
+WITH {CHUNKS_CTE}
+SELECT rec_id, section, line_idx, chunk_key, content, n_tokens, n_tokens > 5 AS is_long FROM chunks
+"""
+
+_ANY_TEXT = " OR ".join(f"coalesce({_strip(c)}, '') <> ''" for c in SECTIONS)
+
+VALIDATE_RECORDS = f"""
+SELECT rec_id, reason IS NULL AS valid, reason, year_mismatch
+FROM (
+    SELECT rec_id,
+           CASE WHEN filename IS NULL OR {_strip("filename")} = '' THEN 'no_filename'
+                WHEN NOT regexp_matches({_strip("filename")}, {WELL_FORMED}) THEN 'bad_filename'
+                WHEN NOT ({_ANY_TEXT}) THEN 'no_sections'
+           END AS reason,
+           CASE WHEN filename IS NOT NULL AND regexp_matches({_strip("filename")}, {WELL_FORMED}) AND year IS NOT NULL
+                THEN {_strip("year")} <> regexp_extract({_strip("filename")}, {WELL_FORMED}, 2)
+           END AS year_mismatch
+    FROM report_records
+)
+"""
+
+SELECT_FILINGS_FOR_YEAR = """
+WITH kept AS (
+    SELECT rec_id, filename, year, src_file, src_line FROM report_records
+    WHERE split = 'test' AND (contains(coalesce(filename, ''), '2018') OR contains(coalesce(year, ''), '2018'))
+),
+last AS (
+    SELECT * FROM kept
+    QUALIFY filename IS NULL OR row_number() OVER (PARTITION BY filename ORDER BY src_file DESC, src_line DESC) = 1
+)
+SELECT rec_id, filename, year, row_number() OVER (ORDER BY src_file, src_line) AS source_pos FROM last
+"""
+
+DEDUPE_REPLY_LOG = """
+SELECT reply_id, any_value(run_id) AS run_id, any_value(filename) AS filename, any_value(chunk_key) AS chunk_key,
+       any_value(feature) AS feature, any_value(model) AS model, any_value(requested_at) AS requested_at,
+       any_value(latency_ms) AS latency_ms, any_value(raw_reply) AS raw_reply, any_value(error) AS error,
+       count(*) AS n_copies
+FROM model_replies GROUP BY reply_id
+"""
+
+_CALLS = "(SELECT DISTINCT * FROM model_replies)"
+
+RETRY_CHAINS = f"""
+SELECT filename, chunk_key, feature, count(*) AS n_calls,
+       count(*) FILTER (WHERE error IS NOT NULL OR raw_reply IS NULL) AS n_failed,
+       count(DISTINCT run_id) AS n_runs, min(requested_at) AS first_at, max(requested_at) AS last_at,
+       min(requested_at) FILTER (WHERE error IS NULL AND raw_reply IS NOT NULL) AS first_success_at
+FROM {_CALLS} GROUP BY filename, chunk_key, feature
+"""
+
+DAILY_REPLY_WINDOWS = f"""
+SELECT date_trunc('day', requested_at) AS window_start, model, count(*) AS n_calls,
+       count(*) FILTER (WHERE error IS NOT NULL OR raw_reply IS NULL) AS n_failed,
+       avg(latency_ms) AS mean_latency_ms
+FROM {_CALLS} GROUP BY ALL
+"""
+
+FILINGS_BY_YEAR_SPLIT = f"""
+SELECT fiscal_year, split, count(*) AS n_records, count(DISTINCT filename) AS n_filings,
+       count(DISTINCT cik) AS n_companies,
+       count(*) FILTER (WHERE year IS NOT NULL AND {_strip("year")} <> fiscal_year) AS n_year_mismatch
+FROM (SELECT *, CASE WHEN regexp_matches(filename, {WELL_FORMED}) THEN regexp_extract(filename, {WELL_FORMED}, 2) END AS fiscal_year
+      FROM report_records)
+GROUP BY fiscal_year, split
+"""
+
+FILING_YEAR_GAPS = f"""
+WITH y AS (
+    SELECT DISTINCT regexp_extract(filename, {WELL_FORMED}, 1) AS company,
+           CAST(regexp_extract(filename, {WELL_FORMED}, 2) AS INTEGER) AS fy
+    FROM report_records WHERE regexp_matches(filename, {WELL_FORMED})
+)
+SELECT company, min(fy) AS first_year, max(fy) AS last_year, CAST(count(*) AS INTEGER) AS n_years,
+       list_sort(list_filter(range(min(fy), max(fy) + 1), lambda x: NOT list_contains(list(fy), x))) AS missing_years
+FROM y GROUP BY company
+"""
+
+REDELIVERED_FILINGS = f"""
+SELECT filename, count(*) AS n_deliveries,
+       count(DISTINCT struct_pack({", ".join(f"{c} := {c}" for c in SECTIONS)})) AS n_distinct_content,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at,
+       arg_max(rec_id, (ingested_at, rec_id)) AS latest_rec_id
+FROM report_records WHERE filename IS NOT NULL
+GROUP BY filename HAVING count(*) >= 2
+"""
+
+LATE_RECORDS = f"""
+WITH r AS (
+    SELECT rec_id, ingested_at, regexp_extract(filename, {WELL_FORMED}, 1) AS company,
+           CAST(regexp_extract(filename, {WELL_FORMED}, 2) AS INTEGER) AS fiscal_year
+    FROM report_records WHERE regexp_matches(filename, {WELL_FORMED})
+),
+n AS (
+    SELECT a.rec_id, min(b.ingested_at) AS newer_first
+    FROM r a JOIN r b ON a.company = b.company AND b.fiscal_year > a.fiscal_year AND b.ingested_at < a.ingested_at
+    GROUP BY a.rec_id
+)
+SELECT r.rec_id, r.company, r.fiscal_year, r.ingested_at,
+       CAST(floor((epoch_us(r.ingested_at) - epoch_us(n.newer_first)) / 86400000000.0) AS INTEGER) AS lag_days
+FROM r JOIN n USING (rec_id)
+"""
+
+SECTION_PRESENCE_STATS = f"""
+WITH {CHUNKS_CTE},
+vals AS (
+    SELECT section, text FROM report_records UNPIVOT INCLUDE NULLS (text FOR section IN ({", ".join(SECTIONS)}))
+),
+per AS (
+    SELECT section, count(*) FILTER (WHERE text IS NULL) AS n_null, count(*) FILTER (WHERE text = '') AS n_empty,
+           count(*) FILTER (WHERE text <> '') AS n_filled, CAST(max(length(text)) FILTER (WHERE text <> '') AS INTEGER) AS max_chars
+    FROM vals GROUP BY section
+),
+lc AS (SELECT section, count(*) AS total_lines, count(*) FILTER (WHERE n_tokens > 5) AS total_long FROM chunks GROUP BY section)
+SELECT per.section, n_null, n_empty, n_filled, coalesce(total_lines, 0) AS total_lines, coalesce(total_long, 0) AS total_long, max_chars
+FROM per LEFT JOIN lc USING (section)
+"""
+
+OVERSIZE_CHUNKS = f"""
+WITH {CHUNKS_CTE}
+SELECT rec_id, chunk_key, CAST(length(content) AS INTEGER) AS n_chars, CAST(length(content) - 4000 AS INTEGER) AS cut_chars,
+       substring(content, 3981, 20) AS kept_tail
+FROM chunks WHERE n_tokens > 5 AND length(content) > 4000
+"""
+
+BOILERPLATE_LINES = f"""
+WITH {CHUNKS_CTE}
+SELECT content, count(DISTINCT filename) AS n_filings, count(*) AS n_chunks
+FROM chunks JOIN report_records USING (rec_id)
+WHERE n_tokens > 5 AND filename IS NOT NULL
+GROUP BY content HAVING count(DISTINCT filename) >= 5
+"""
+
+ALL = {
+    "chunk_documents": CHUNK_DOCUMENTS,
+    "validate_records": VALIDATE_RECORDS,
+    "select_filings_for_year": SELECT_FILINGS_FOR_YEAR,
+    "dedupe_reply_log": DEDUPE_REPLY_LOG,
+    "retry_chains": RETRY_CHAINS,
+    "daily_reply_windows": DAILY_REPLY_WINDOWS,
+    "filings_by_year_split": FILINGS_BY_YEAR_SPLIT,
+    "filing_year_gaps": FILING_YEAR_GAPS,
+    "redelivered_filings": REDELIVERED_FILINGS,
+    "late_records": LATE_RECORDS,
+    "section_presence_stats": SECTION_PRESENCE_STATS,
+    "oversize_chunks": OVERSIZE_CHUNKS,
+    "boilerplate_lines": BOILERPLATE_LINES,
+}
