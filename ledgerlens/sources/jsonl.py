@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def _qualified(spark: SparkSession, path: str) -> str:
@@ -50,10 +50,18 @@ def numbered_lines(spark: SparkSession, root: str, glob: str = "*.jsonl") -> Dat
     )
 
 
-def scan_jsonl(spark: SparkSession, root: str, schema: StructType | str) -> tuple[DataFrame, DataFrame]:
-    """``(records, malformed)``: parsed rows with source file and line, and the lines that failed."""
+def scan_jsonl(spark: SparkSession, root: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """``(records, malformed)``: parsed rows with source file and line, and the lines that failed.
+
+    A corrupt-record column is added to the declared schema so that a line
+    that does not parse is recognized as such, not read as a row of nulls.
+    """
+    corrupt = "_corrupt_line"
+    declared = StructType(list(schema.fields) + [StructField(corrupt, StringType())])
+    opts = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": corrupt}
     lines = numbered_lines(spark, root)
-    parsed = lines.withColumn("r", F.from_json("value", schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}))
-    good = parsed.filter(F.col("r").isNotNull()).select("src_file", "src_line", "r.*")
-    bad = parsed.filter(F.col("r").isNull()).select("src_file", "src_line", F.col("value").alias("line"))
+    parsed = lines.withColumn("r", F.from_json("value", declared, opts))
+    failed = F.col("r").isNull() | F.col(f"r.{corrupt}").isNotNull()
+    good = parsed.filter(~failed).select("src_file", "src_line", *[F.col(f"r.`{f.name}`").alias(f.name) for f in schema.fields])
+    bad = parsed.filter(failed).select("src_file", "src_line", F.col("value").alias("line"))
     return good, bad
