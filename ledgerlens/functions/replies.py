@@ -10,7 +10,7 @@ missing key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import strip_ws
@@ -26,47 +26,56 @@ API_ERROR = "api_error"
 def _last_value(obj: Column, key: Column) -> Column:
     """Value of the last entry with ``key``: parsed maps keep repeated keys in order."""
     entries = F.filter(F.map_entries(obj), lambda e: e["key"] == key)
-    return F.element_at(entries, -1)["value"]
+    return F.try_element_at(entries, F.lit(-1))["value"]
 
 
-def parsed_reply_columns(feature: Column, raw_reply: Column, error: Column) -> dict[str, Column]:
-    """``feature_info``, ``feature_value`` and ``status`` of one logged call."""
-    s = strip_ws(raw_reply)
-    wrapped = F.from_json(F.concat(F.lit("["), s, F.lit(",0]")), "array<string>", STRICT_JSON)
-    is_json = F.coalesce(F.size(wrapped) == 2, F.lit(False))
-    is_object = is_json & s.startswith("{")
-    obj = F.from_json(s, "map<string,string>", STRICT_JSON)
-    f = F.lower(feature)
+def with_parsed_reply(df: DataFrame, feature: str = "feature", raw: str = "raw_reply", error: str = "error") -> DataFrame:
+    """Add ``feature_info``, ``feature_value`` and ``status`` for each logged call.
+
+    The stripped text and both JSON parses are columns of their own, so each
+    is computed once per row however many branches read it.
+    """
+    keep = df.columns
+    step1 = df.withColumn("_s", strip_ws(F.col(raw))).withColumn(
+        "_failed", F.col(error).isNotNull() | F.col(raw).isNull()
+    )
+    step2 = step1.withColumn(
+        "_wrapped", F.from_json(F.concat(F.lit("["), F.col("_s"), F.lit(",0]")), "array<string>", STRICT_JSON)
+    ).withColumn("_obj", F.from_json(F.col("_s"), "map<string,string>", STRICT_JSON))
+    f = F.lower(F.col(feature))
     info_key = F.concat(f, F.lit(" analysis"))
     value_key = F.concat(f, F.lit(" value"))
-    failed = error.isNotNull() | raw_reply.isNull()
-
-    object_info = F.when(
-        F.coalesce(F.map_contains_key(obj, info_key), F.lit(False)), _last_value(obj, info_key)
-    ).otherwise(F.lit("No analysis found"))
-    object_value = F.when(
-        F.coalesce(F.map_contains_key(obj, value_key), F.lit(False)), _last_value(obj, value_key)
-    ).otherwise(F.lit("Not found"))
-
+    obj = F.col("_obj")
+    step3 = (
+        step2.withColumn("_is_json", F.coalesce(F.size(F.col("_wrapped")) == 2, F.lit(False)))
+        .withColumn("_is_object", F.col("_is_json") & F.col("_s").startswith("{"))
+        .withColumn("_has_info", F.coalesce(F.map_contains_key(obj, info_key), F.lit(False)))
+        .withColumn("_has_value", F.coalesce(F.map_contains_key(obj, value_key), F.lit(False)))
+        .withColumn("_info", _last_value(obj, info_key))
+        .withColumn("_value", _last_value(obj, value_key))
+    )
+    object_info = F.when(F.col("_has_info"), F.col("_info")).otherwise(F.lit("No analysis found"))
+    object_value = F.when(F.col("_has_value"), F.col("_value")).otherwise(F.lit("Not found"))
+    failed, is_json, is_object = F.col("_failed"), F.col("_is_json"), F.col("_is_object")
     info = (
-        F.when(failed, F.concat(F.lit("API error: "), F.coalesce(error, F.lit("empty content"))))
-        .when(~is_json, raw_reply)
+        F.when(failed, F.concat(F.lit("API error: "), F.coalesce(F.col(error), F.lit("empty content"))))
+        .when(~is_json, F.col(raw))
         .when(~is_object, F.lit("API error: not an object"))
         .otherwise(object_info)
     )
     value = (
         F.when(failed, F.lit("API error"))
-        .when(~is_json, F.concat(F.lit("JSON parse error: "), raw_reply))
+        .when(~is_json, F.concat(F.lit("JSON parse error: "), F.col(raw)))
         .when(~is_object, F.lit("API error"))
         .otherwise(object_value)
     )
     status = (
         F.when(failed | (is_json & ~is_object), F.lit(API_ERROR))
         .when(~is_json, F.lit(PARSE_ERROR))
-        .when(object_value.isNull() | object_value.isin("", "Not found"), F.lit(NOT_FOUND))
+        .when(~F.col("_has_value") | F.col("_value").isNull() | F.col("_value").isin("", "Not found"), F.lit(NOT_FOUND))
         .otherwise(F.lit(OK))
     )
-    return {"feature_info": info, "feature_value": value, "status": status}
+    return step3.select(*keep, info.alias("feature_info"), value.alias("feature_value"), status.alias("status"))
 
 
 def is_failed_call(raw_reply: Column, error: Column) -> Column:

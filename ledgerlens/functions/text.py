@@ -40,11 +40,14 @@ def words(col: Column, stop_words: Iterable[str]) -> Column:
     """Lower-cased word runs of two or more characters, stop words removed.
 
     ``filter`` keeps repeats and order (unlike ``array_except``), which the
-    term frequencies and bigrams need.
+    term frequencies and bigrams need.  The stop list is an ``IN`` over
+    literals, which the optimizer turns into a hash-set lookup.
     """
-    stops = F.array(*[F.lit(w) for w in sorted(set(stop_words))])
+    stops = sorted(set(stop_words))
     tokens = F.regexp_extract_all(F.lower(col), F.lit(TERM_RUN), 0)
-    return F.filter(tokens, lambda t: ~F.array_contains(stops, t))
+    if not stops:
+        return tokens
+    return F.filter(tokens, lambda t: ~t.isin(*stops))
 
 
 def unigrams_and_bigrams(tokens: Column) -> Column:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.replies import API_ERROR, OK, PARSE_ERROR, is_failed_call, parsed_reply_columns
+from ledgerlens.functions.replies import API_ERROR, OK, PARSE_ERROR, is_failed_call, with_parsed_reply
 from ledgerlens.functions.text import chunk_order, strip_ws
 from ledgerlens.storage import collect_bounded
 
@@ -44,17 +44,13 @@ def distinct_calls(replies: DataFrame) -> DataFrame:
 
 def parse_model_replies(replies: DataFrame) -> DataFrame:
     """Analysis, value and status of every distinct call."""
-    parsed = parsed_reply_columns(F.col("feature"), F.col("raw_reply"), F.col("error"))
-    return distinct_calls(replies).select(
-        "reply_id", "filename", "chunk_key", "feature", "run_id", "requested_at",
-        *[expr.alias(name) for name, expr in parsed.items()],
-    )
+    base = distinct_calls(replies).select("reply_id", "filename", "chunk_key", "feature", "run_id", "requested_at", "raw_reply", "error")
+    return with_parsed_reply(base).drop("raw_reply", "error")
 
 
 def parse_with_log(replies: DataFrame) -> DataFrame:
     """Parsed columns next to every log column of the distinct calls."""
-    parsed = parsed_reply_columns(F.col("feature"), F.col("raw_reply"), F.col("error"))
-    return distinct_calls(replies).select(*LOG_COLUMNS, *[e.alias(n) for n, e in parsed.items()])
+    return with_parsed_reply(distinct_calls(replies).select(*LOG_COLUMNS))
 
 
 def latest_per_request(parsed: DataFrame, extra_key: Sequence[str] = ()) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.vectors import max_cosine, safe_cosine
 from ledgerlens.storage import collect_bounded
-from ledgerlens.targets import Target, feature_names, thresholds_frame
+from ledgerlens.targets import Target, feature_names, keywords_frame, thresholds_frame
 
 DEFAULT_MODEL = "encoder-mini-384"
 MAX_KEYWORD_VECTORS = 100_000
@@ -28,17 +28,20 @@ SWEEP = [round(i * 0.05, 2) for i in range(20)]
 def keyword_vector_sets(keyword_vectors: DataFrame, targets: Sequence[Target], model: str = DEFAULT_MODEL) -> DataFrame:
     """``(feature, threshold, kvecs)`` per target, small enough to broadcast.
 
-    Copies of a (feature, keyword) row are dropped; a target with no vector for
-    the model gets an empty array and therefore scores 0.
+    Only the targets' own keywords are kept and copies of a (feature, keyword)
+    row are dropped, so the table is bounded by the target list (one row per
+    target, one vector per keyword) without a counting job.  A target with no
+    vector for the model gets an empty array and therefore scores 0.
     """
     spark = keyword_vectors.sparkSession
+    wanted = keywords_frame(spark, targets)
     kv = (
         keyword_vectors.filter(F.col("model") == model)
+        .join(F.broadcast(wanted), ["feature", "keyword"], "left_semi")
         .dropDuplicates(["feature", "keyword"])
         .groupBy("feature")
         .agg(F.collect_list("vector").alias("kvecs"))
     )
-    collect_bounded(kv.select("feature"), MAX_KEYWORD_VECTORS, "keyword vectors per target")
     return thresholds_frame(spark, targets).join(kv, "feature", "left").select(
         "feature",
         "threshold",
