@@ -491,7 +491,7 @@ def value_passage_classifier(spark: SparkSession, root: str, model: str = semant
         F.bool_or(F.col("status") == OK).alias("label")
     )
     labelled = vecs.join(names, "rec_id").join(current, ["filename", "chunk_key"])
-    kw = semantic.keyword_literal(semantic.keyword_vector_rows(read_table(spark, root, "keyword_vectors"), model))
+    kw = semantic.keyword_vector_rows(read_table(spark, root, "keyword_vectors"), model)
     clf, auc = train_value_classifier(labelled, kw)
     base = work_dir(spark, "value-classifier")
     clf.write().overwrite().save(f"{base}/model")

@@ -99,21 +99,22 @@ def ivf_nearest(
     return scored.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r")
 
 
-def keyword_cosine_features(vectors: DataFrame, keyword_literal: Column) -> DataFrame:
+def keyword_cosine_features(vectors: DataFrame, keyword_rows: list) -> DataFrame:
     """``features`` = unit vector followed by its cosine to every keyword vector."""
-    cos = F.transform(keyword_literal, lambda q: safe_cosine(F.col("vector"), q["kvec"]))
+    kvecs = F.array(*[F.array(*[F.lit(float(x)) for x in r["vector"]]) for r in keyword_rows])
+    cos = F.transform(kvecs, lambda k: safe_cosine(F.col("vector"), k))
     n = norm(F.col("vector"))
     unit = F.transform(F.col("vector"), lambda x: x.cast("double") / n)
     return vectors.withColumn("features", array_to_vector(F.concat(unit, cos)))
 
 
-def train_value_classifier(labelled: DataFrame, keyword_literal: Column, seed: int = DEFAULT_SEED):
+def train_value_classifier(labelled: DataFrame, keyword_rows: list, seed: int = DEFAULT_SEED):
     """Logistic regression of ``label`` on vector and keyword-cosine features.
 
     Trains on even ``rec_id`` and reports the area under the ROC curve on odd
     ``rec_id``.  Returns ``(model, auc)``.
     """
-    data = keyword_cosine_features(labelled.filter(scorable(F.col("vector"))), keyword_literal).withColumn(
+    data = keyword_cosine_features(labelled.filter(scorable(F.col("vector"))), keyword_rows).withColumn(
         "label", F.col("label").cast("double")
     )
     train = data.filter(F.col("rec_id") % 2 == 0)
@@ -124,11 +125,11 @@ def train_value_classifier(labelled: DataFrame, keyword_literal: Column, seed: i
     return model, auc
 
 
-def score_passages(model, vectors: DataFrame, keyword_literal: Column) -> DataFrame:
+def score_passages(model, vectors: DataFrame, keyword_rows: list) -> DataFrame:
     """``(rec_id, chunk_key, prob)`` for every vector; unscorable vectors get null."""
     good = vectors.filter(scorable(F.col("vector")))
     bad = vectors.filter(~scorable(F.col("vector"))).select("rec_id", "chunk_key", F.lit(None).cast("double").alias("prob"))
-    scored = model.transform(keyword_cosine_features(good, keyword_literal)).select(
+    scored = model.transform(keyword_cosine_features(good, keyword_rows)).select(
         "rec_id", "chunk_key", vector_to_array("probability")[1].alias("prob")
     )
     return scored.unionByName(bad)

@@ -4,48 +4,127 @@ A candidate's score is its best cosine against the keyword vectors of its
 target, computed in double precision; a zero norm, a missing element or a NaN
 scores 0.  It passes when the score is strictly above the target's threshold.
 
-Keyword vectors are settings-sized (targets x keywords): they are grouped per
-target and broadcast after a size check, and cosines run as JVM array
-expressions in the same stage as the join with the passage vectors.
+Keyword vectors are settings-sized (targets x keywords): they are collected
+after a size check and enter the plan as literals, so every cosine is plain
+arithmetic in generated code, in the same stage as the join with the passage
+vectors, and no keyword table is joined or shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.vectors import max_cosine, safe_cosine
+from ledgerlens.functions.vectors import (
+    cosine_to_literal,
+    drop_elements,
+    literal_norm,
+    pair_cosine,
+    safe_cosine,
+    with_elements,
+)
 from ledgerlens.storage import collect_bounded
-from ledgerlens.targets import Target, feature_names, keywords_frame, thresholds_frame
+from ledgerlens.targets import Target, feature_names, keywords_frame
 
 DEFAULT_MODEL = "encoder-mini-384"
 MAX_KEYWORD_VECTORS = 100_000
 SWEEP = [round(i * 0.05, 2) for i in range(20)]
 
 
-def keyword_vector_sets(keyword_vectors: DataFrame, targets: Sequence[Target], model: str = DEFAULT_MODEL) -> DataFrame:
-    """``(feature, threshold, kvecs)`` per target, small enough to broadcast.
+@dataclass(frozen=True)
+class KeywordSet:
+    """One target's threshold and the vectors of its keywords for one encoder."""
+
+    feature: str
+    threshold: float
+    vectors: tuple[tuple[str, tuple[float, ...]], ...]
+
+
+def keyword_vector_sets(keyword_vectors: DataFrame, targets: Sequence[Target], model: str = DEFAULT_MODEL) -> list[KeywordSet]:
+    """Per target its threshold and keyword vectors, collected with a size check.
 
     Only the targets' own keywords are kept and copies of a (feature, keyword)
-    row are dropped, so the table is bounded by the target list (one row per
-    target, one vector per keyword) without a counting job.  A target with no
-    vector for the model gets an empty array and therefore scores 0.
+    row are dropped, so the list is bounded by the target table.  A target
+    with no vector for the model gets none and therefore scores 0.
     """
     spark = keyword_vectors.sparkSession
     wanted = keywords_frame(spark, targets)
-    kv = (
+    rows = collect_bounded(
         keyword_vectors.filter(F.col("model") == model)
         .join(F.broadcast(wanted), ["feature", "keyword"], "left_semi")
         .dropDuplicates(["feature", "keyword"])
-        .groupBy("feature")
-        .agg(F.collect_list("vector").alias("kvecs"))
+        .select("feature", "keyword", "vector"),
+        MAX_KEYWORD_VECTORS,
+        "keyword vectors",
     )
-    return thresholds_frame(spark, targets).join(kv, "feature", "left").select(
-        "feature",
-        "threshold",
-        F.coalesce(F.col("kvecs"), F.array().cast("array<array<float>>")).alias("kvecs"),
+    by_feature: dict[str, list] = {}
+    for r in sorted(rows, key=lambda r: (r["feature"], r["keyword"])):
+        by_feature.setdefault(r["feature"], []).append((r["keyword"], tuple(float(x) for x in r["vector"])))
+    return [KeywordSet(t.feature, t.threshold, tuple(by_feature.get(t.feature, ()))) for t in targets]
+
+
+def _width(vectors: Sequence[Sequence[float]]) -> int | None:
+    """The common width of the literal vectors, or None if they differ."""
+    widths = {len(v) for v in vectors}
+    return widths.pop() if len(widths) == 1 else None
+
+
+def _cosine(vector: str, values: Sequence[float], width: int | None) -> Column:
+    if width is None:
+        return safe_cosine(F.col(vector), F.array(*[F.lit(float(x)) for x in values]))
+    return cosine_to_literal(values)
+
+
+def _with_literal_cosines(df: DataFrame, vector: str, vectors: Sequence[Sequence[float]]):
+    width = _width(vectors)
+    if width is None:
+        return df, (lambda out: out), width
+    return with_elements(df, vector, width), (lambda out: drop_elements(out, width)), width
+
+
+def keyword_table(spark, sets: Sequence[KeywordSet]) -> DataFrame:
+    """``(feature, keyword, kvec, knorm)``: one row per keyword vector, settings-sized."""
+    rows = [(s.feature, kw, [float(x) for x in vec], literal_norm(vec)) for s in sets for kw, vec in s.vectors]
+    return spark.createDataFrame(rows, "feature string, keyword string, kvec array<double>, knorm double")
+
+
+def cosine_pairs(rows: DataFrame, sets: Sequence[KeywordSet], vector: str = "vector") -> DataFrame:
+    """Each row paired with every keyword vector of its ``feature``, with ``cosine``.
+
+    A broadcast equi-join on the target (the keyword table is bounded by the
+    target list) keeps the rows where they are; the cosine is a short
+    straight-line expression over the two arrays, in generated code.
+    """
+    width = _width([vec for s in sets for _, vec in s.vectors])
+    joined = rows.join(F.broadcast(keyword_table(rows.sparkSession, sets)), "feature")
+    cos = pair_cosine(F.col(vector), F.col("kvec"), F.col("knorm"), width) if width else safe_cosine(F.col(vector), F.col("kvec"))
+    return joined.withColumn("cosine", cos).drop("kvec", "knorm")
+
+
+def with_max_score(
+    df: DataFrame, sets: Sequence[KeywordSet], keys: Sequence[str] = ("rec_id", "chunk_key"), vector: str = "vector"
+) -> DataFrame:
+    """Add ``threshold`` and ``max_score`` (null where ``vector`` is null).
+
+    ``keys`` and ``feature`` identify a row.  Cosines come from
+    :func:`cosine_pairs`; their maximum per row is an aggregate on the row key,
+    which the rows' partitioning on ``keys`` already satisfies, and it is
+    joined back on the same key.  A target without keyword vectors scores 0.
+    """
+    key = [*keys, "feature"]
+    with_vec = df.filter(F.col(vector).isNotNull()).select(*key, vector)
+    best = cosine_pairs(with_vec, sets, vector).groupBy(*key).agg(F.max("cosine").alias("_best"))
+    threshold = F.lit(None).cast("double")
+    for s in reversed(list(sets)):
+        threshold = F.when(F.col("feature") == F.lit(s.feature), F.lit(float(s.threshold))).otherwise(threshold)
+    return (
+        df.join(best, key, "left")
+        .withColumn("max_score", F.when(F.col(vector).isNotNull(), F.coalesce(F.col("_best"), F.lit(0.0))))
+        .withColumn("threshold", threshold)
+        .drop("_best")
     )
 
 
@@ -58,12 +137,10 @@ def current_vectors(passage_vectors: DataFrame, model: str = DEFAULT_MODEL) -> D
     )
 
 
-def score_candidates(candidates: DataFrame, vectors: DataFrame, kv_sets: DataFrame) -> DataFrame:
+def score_candidates(candidates: DataFrame, vectors: DataFrame, sets: Sequence[KeywordSet]) -> DataFrame:
     """Candidates with ``has_vector``, ``max_score`` and their target's ``threshold``."""
-    joined = candidates.join(vectors, ["rec_id", "chunk_key"], "left").join(F.broadcast(kv_sets), "feature", "left")
-    return joined.withColumn("has_vector", F.col("vector").isNotNull()).withColumn(
-        "max_score", F.when(F.col("has_vector"), max_cosine(F.col("vector"), F.col("kvecs")))
-    ).drop("kvecs")
+    joined = candidates.join(vectors, ["rec_id", "chunk_key"], "left")
+    return with_max_score(joined.withColumn("has_vector", F.col("vector").isNotNull()), sets)
 
 
 def semantic_gate(scored: DataFrame) -> DataFrame:
@@ -99,18 +176,18 @@ def threshold_sweep(scored: DataFrame, thresholds: Sequence[float] = SWEEP) -> D
     )
 
 
-def semantic_gate_agreement(hits: DataFrame, vectors: DataFrame, kv_sets: DataFrame, targets: Sequence[Target]) -> DataFrame:
+def semantic_gate_agreement(hits: DataFrame, vectors: DataFrame, sets: Sequence[KeywordSet], targets: Sequence[Target]) -> DataFrame:
     """Counts of (lexical hit, semantic pass) per target over passages with a vector.
 
     ``hits`` are long passages with ``hit_features``.
     """
     rows = hits.join(vectors, ["rec_id", "chunk_key"]).select(
-        "vector", "hit_features", F.explode(feature_names(targets)).alias("feature")
+        "rec_id", "chunk_key", "vector", "hit_features", F.explode(feature_names(targets)).alias("feature")
     )
-    scored = rows.join(F.broadcast(kv_sets), "feature").select(
+    scored = with_max_score(rows, sets).select(
         "feature",
         F.array_contains(F.col("hit_features"), F.col("feature")).alias("lexical"),
-        (max_cosine(F.col("vector"), F.col("kvecs")) > F.col("threshold")).alias("semantic"),
+        (F.col("max_score") > F.col("threshold")).alias("semantic"),
     )
     counts = scored.groupBy("feature", "lexical", "semantic").agg(F.count(F.lit(1)).alias("n"))
     spark = hits.sparkSession
@@ -134,47 +211,47 @@ def keyword_vector_rows(keyword_vectors: DataFrame, model: str = DEFAULT_MODEL)
     return sorted(rows, key=lambda r: (r["feature"], r["keyword"]))
 
 
-def keyword_literal(rows: list) -> F.Column:
-    """The size-checked keyword vectors as one ``array<struct<feature, keyword, kvec>>`` literal."""
+def keyword_cosines(rows: list, vector: str, width: int | None) -> Column:
+    """``array<struct<feature, keyword, cosine>>``: the row's cosine to every keyword vector."""
     return F.array(
         *[
             F.struct(
                 F.lit(r["feature"]).alias("feature"),
                 F.lit(r["keyword"]).alias("keyword"),
-                F.array(*[F.lit(float(x)).cast("double") for x in r["vector"]]).alias("kvec"),
+                _cosine(vector, [float(x) for x in r["vector"]], width).alias("cosine"),
             )
             for r in rows
         ]
     )
 
 
+def select_keyword_cosines(df: DataFrame, rows: list, keep: Sequence[str], vector: str = "vector") -> DataFrame:
+    """``keep`` columns and one row per keyword: ``feature``, ``keyword``, ``cosine``.
+
+    The cosine array is generated and exploded in one projection, so no
+    column holds the whole expression (which would make the optimizer's
+    constraint inference work on it).
+    """
+    prepared, _, width = _with_literal_cosines(df, vector, [r["vector"] for r in rows])
+    return prepared.select(*keep, F.inline(keyword_cosines(rows, vector, width)))
+
+
 def nearest_passages_per_keyword(
     passage_vectors: DataFrame, keyword_vectors: DataFrame, model: str = DEFAULT_MODEL, k: int = 10
 ) -> DataFrame:
     """Exact top-``k`` stored passages per keyword by cosine; ties by rec_id, chunk_key.
 
-    Each passage row scores itself against the broadcast keyword list; the
-    ``row_number() <= k`` filter becomes a partial group limit before the
-    shuffle, so only ``k`` rows per keyword and task are exchanged.
+    Each passage row scores itself against the size-checked keyword list in
+    generated code; the ``row_number() <= k`` filter becomes a partial group
+    limit before the shuffle, so only ``k`` rows per keyword and task are
+    exchanged.
     """
-    kws = keyword_literal(keyword_vector_rows(keyword_vectors, model))
-    scored = passage_vectors.filter(F.col("model") == model).select(
-        "rec_id", "chunk_key", "vector", kws.alias("kws")
-    )
-    pairs = scored.select(
-        "rec_id",
-        "chunk_key",
-        F.inline(
-            F.transform(
-                "kws",
-                lambda q: F.struct(
-                    q["feature"].alias("feature"),
-                    q["keyword"].alias("keyword"),
-                    safe_cosine(F.col("vector"), q["kvec"]).alias("cosine"),
-                ),
-            )
-        ),
-    )
+    rows = keyword_vector_rows(keyword_vectors, model)
+    if not rows:
+        return passage_vectors.sparkSession.createDataFrame(
+            [], "feature string, keyword string, rank int, rec_id bigint, chunk_key string, cosine double"
+        )
+    pairs = select_keyword_cosines(passage_vectors.filter(F.col("model") == model), rows, ["rec_id", "chunk_key"])
     w = Window.partitionBy("feature", "keyword").orderBy(F.col("cosine").desc(), "rec_id", "chunk_key")
     return (
         pairs.withColumn("rank", F.row_number().over(w))

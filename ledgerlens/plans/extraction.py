@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from ledgerlens.functions.replies import is_failed_call
-from ledgerlens.functions.vectors import max_cosine
 from ledgerlens.models.encoders import encode_batches
-from ledgerlens.operators import lexical, replies, values
+from ledgerlens.operators import lexical, replies, semantic, values
 from ledgerlens.plans import requests as req
 from ledgerlens.sources import manifest as mf
 from ledgerlens.sources import records as rec
@@ -154,14 +153,10 @@ def extract_features(
     embed = embedding_udf(encoder_factory)
     passages = cands.select("rec_id", "chunk_key", "content").dropDuplicates(["rec_id", "chunk_key"])
     vectors = passages.select("rec_id", "chunk_key", embed(F.col("content")).alias("vector"))
-    kw = keywords_frame(spark, targets).withColumn("kvec", embed(F.col("keyword")))
-    kw_sets = kw.groupBy("feature").agg(F.collect_list("kvec").alias("kvecs"))
-    thresholds = spark.createDataFrame([(t.feature, t.threshold) for t in targets], "feature string, threshold double")
-    kw_sets = thresholds.join(kw_sets, "feature", "left")
+    kw = keywords_frame(spark, targets).withColumn("vector", embed(F.col("keyword")))
+    kw_sets = semantic.keyword_vector_sets(kw.withColumn("model", F.lit("current")), targets, "current")
 
-    scored = cands.join(vectors, ["rec_id", "chunk_key"]).join(F.broadcast(kw_sets), "feature").withColumn(
-        "max_score", max_cosine(F.col("vector"), F.coalesce(F.col("kvecs"), F.array().cast("array<array<float>>")))
-    )
+    scored = semantic.with_max_score(cands.join(vectors, ["rec_id", "chunk_key"]), kw_sets)
     gated = scored.filter(F.col("max_score") > F.col("threshold"))
     requests = req.build_requests(gated, targets, year)
     requests_path = f"{log_path}.requests-{run_id}"

@@ -13,9 +13,36 @@ from pyspark.sql import DataFrame, SparkSession
 SECTION_PREFIX = "section_"
 
 
+# Keys that spread each growing table over tasks: the record, the stored
+# passage, the logged call.  Hashing on them is deterministic, so a lost task
+# recomputes the same rows.
+SPREAD_KEYS = {
+    "report_records": ("rec_id",),
+    "passage_vectors": ("rec_id", "chunk_key"),
+    "model_replies": ("reply_id",),
+}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet``; filters and projections push into the scan."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read ``<root>/<name>.parquet``; filters and projections push into the scan.
+
+    A growing table whose scan yields fewer splits than the session has cores
+    (a few large files or row groups, where one task would do all the text or
+    vector work) is hash-spread over the cores by its key.  A large table
+    already scans as many splits and is left alone.
+    """
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    keys = SPREAD_KEYS.get(name)
+    if keys:
+        df = spread_small_scan(df, keys)
+    return df
+
+
+def spread_small_scan(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
 
 
 def section_columns(df: DataFrame) -> list[str]:
