@@ -108,12 +108,17 @@ def lexical_candidates(
 
 
 def term_frequencies(terms: DataFrame) -> DataFrame:
-    """``(rec_id, chunk_key, term, tf)`` counted inside each passage row (no shuffle)."""
-    tf = F.transform(
-        F.array_distinct(F.col("terms")),
-        lambda t: F.struct(t.alias("term"), F.size(F.filter(F.col("terms"), lambda x: x == t)).cast("long").alias("tf")),
+    """``(rec_id, chunk_key, term, tf)``: occurrences of each term in its passage.
+
+    The passages are already hash-partitioned on ``(rec_id, chunk_key)``,
+    which satisfies this grouping, so the count needs no further shuffle and
+    costs one pass over the terms however long a passage is.
+    """
+    return (
+        terms.select("rec_id", "chunk_key", F.explode("terms").alias("term"))
+        .groupBy("rec_id", "chunk_key", "term")
+        .agg(F.count(F.lit(1)).alias("tf"))
     )
-    return terms.select("rec_id", "chunk_key", F.inline(tf))
 
 
 def document_vocabulary(terms: DataFrame) -> DataFrame:
@@ -126,14 +131,25 @@ def document_vocabulary(terms: DataFrame) -> DataFrame:
 
 
 def tfidf_weights(terms: DataFrame) -> DataFrame:
-    """Smoothed, L2-normalized TF-IDF of every long passage within its own document."""
+    """Smoothed, L2-normalized TF-IDF of every long passage within its own document.
+
+    The passages are tokenized once: document frequencies are counted from
+    the per-passage term counts, and ``n`` (long passages per record, those
+    without terms included) reads only the keys.
+    """
+    tf = term_frequencies(terms)
     n_long = terms.groupBy("rec_id").agg(F.count(F.lit(1)).alias("n"))
-    idf = document_vocabulary(terms).join(n_long, "rec_id").select(
-        "rec_id",
-        "term",
-        (F.log((F.lit(1.0) + F.col("n")) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf"),
+    idf = (
+        tf.groupBy("rec_id", "term")
+        .agg(F.count(F.lit(1)).alias("df"))
+        .join(n_long, "rec_id")
+        .select(
+            "rec_id",
+            "term",
+            (F.log((F.lit(1.0) + F.col("n")) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf"),
+        )
     )
-    raw = term_frequencies(terms).join(idf, ["rec_id", "term"]).withColumn("raw", F.col("tf") * F.col("idf"))
+    raw = tf.join(idf, ["rec_id", "term"]).withColumn("raw", F.col("tf") * F.col("idf"))
     per_chunk = Window.partitionBy("rec_id", "chunk_key")
     return raw.select(
         "rec_id",
