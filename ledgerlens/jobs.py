@@ -268,6 +268,16 @@ def keyword_hit_rates(spark: SparkSession, root: str) -> DataFrame:
     return lexical.keyword_hit_rates(spark, _terms(spark, root), _targets(spark, root))
 
 
+def passage_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Terms of every long passage: words without stop words, then their bigrams."""
+    return _terms(spark, root).select("rec_id", "chunk_key", "terms")
+
+
+def document_keyword_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Target keywords present in each record's vocabulary, with the long passages holding them."""
+    return lexical.document_keyword_matches(_terms(spark, root), _targets(spark, root))
+
+
 def fallback_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of documents per target and fiscal year that fell back to all long passages."""
     cands = lexical.lexical_candidates(_records(spark, root), _targets(spark, root), keep=("filename",))
@@ -349,8 +359,13 @@ def value_coverage_by_year(spark: SparkSession, root: str) -> DataFrame:
     return values.value_coverage_by_year(_records(spark, root), _resolved(spark, root), DEFAULT_FEATURES)
 
 
-def accepted_current_replies(spark: SparkSession, root: str) -> DataFrame:
-    return replies.current_replies(_parsed(spark, root)).filter(F.col("status") == OK)
+def accepted_replies(spark: SparkSession, root: str) -> DataFrame:
+    """The current reply of every requested passage whose value was accepted (status ok)."""
+    return (
+        replies.current_replies(_parsed(spark, root))
+        .filter(F.col("status") == OK)
+        .select("reply_id", "filename", "chunk_key", "feature", "run_id", "requested_at", "feature_value")
+    )
 
 
 # ----------------------------------------------------------------- corpus audits
@@ -423,6 +438,17 @@ def vector_health(spark: SparkSession, root: str) -> DataFrame:
     return vectors.vector_health(read_table(spark, root, "passage_vectors"), chunks.long_chunks(_records(spark, root)))
 
 
+def candidate_keyword_cosines(spark: SparkSession, root: str, model: str = semantic.DEFAULT_MODEL) -> DataFrame:
+    """Cosine of every lexical candidate that has a vector against each keyword of its target."""
+    targets = _targets(spark, root)
+    cands = lexical.lexical_candidates(_records(spark, root), targets).select("rec_id", "chunk_key", "feature")
+    vecs = semantic.current_vectors(read_table(spark, root, "passage_vectors"), model)
+    sets = semantic.keyword_vector_sets(read_table(spark, root, "keyword_vectors"), targets, model)
+    return semantic.cosine_pairs(cands.join(vecs, ["rec_id", "chunk_key"]), sets).select(
+        "rec_id", "chunk_key", "feature", "keyword", "cosine"
+    )
+
+
 def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Candidates kept per target at thresholds 0.00-0.95."""
     return semantic.threshold_sweep(_scored(spark, root, _records(spark, root), _targets(spark, root)))

@@ -194,6 +194,21 @@ def top_terms_per_document(terms: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def document_keyword_matches(terms: DataFrame, targets: Sequence[Target]) -> DataFrame:
+    """``(rec_id, feature, keyword, n_chunks)``: target keywords found in each record's vocabulary.
+
+    The keyword table is settings-sized and broadcast; the count per record
+    and keyword is a partial aggregate, so a long filing never sits in one task.
+    """
+    kw = F.broadcast(keywords_frame(terms.sparkSession, targets))
+    return (
+        terms.select("rec_id", F.explode(F.array_distinct("terms")).alias("term"))
+        .join(kw, F.col("term") == F.col("keyword"))
+        .groupBy("rec_id", "feature", "keyword")
+        .agg(F.count(F.lit(1)).alias("n_chunks"))
+    )
+
+
 def corpus_term_frequency(terms: DataFrame) -> DataFrame:
     """Per term, filings and long passages using it (two-level count, no distinct)."""
     return (

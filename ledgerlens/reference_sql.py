@@ -438,6 +438,24 @@ globs AS (
 SELECT g.line_no, r.rec_id, g.split FROM globs g JOIN report_records r ON regexp_full_match(r.src_file, g.rx)
 """
 
+PASSAGE_TERMS = f"""
+WITH {TERMS_CTE}
+SELECT rec_id, chunk_key, terms FROM long_terms
+"""
+
+DOCUMENT_KEYWORD_MATCHES = f"""
+WITH {TERMS_CTE}
+SELECT t.rec_id, kw.feature, kw.keyword, count(*) AS n_chunks
+FROM long_terms t JOIN kw ON list_contains(t.terms, kw.keyword) GROUP BY ALL
+"""
+
+CANDIDATE_KEYWORD_COSINES = f"""
+WITH {TERMS_CTE},{VECTORS_CTE}
+SELECT c.rec_id, c.chunk_key, c.feature, kvs.keyword, {_cosine("vecs.v", "kvs.k")} AS cosine
+FROM candidates c JOIN vecs USING (rec_id, chunk_key)
+JOIN (SELECT kvs.* FROM kvs JOIN kw USING (feature, keyword)) kvs USING (feature)
+"""
+
 ALL = {
     "chunk_documents": CHUNK_DOCUMENTS,
     "validate_records": VALIDATE_RECORDS,
@@ -469,4 +487,7 @@ ALL = {
     "orphan_replies": ORPHAN_REPLIES,
     "changed_sections": CHANGED_SECTIONS,
     "scan_manifest_records": SCAN_MANIFEST_RECORDS,
+    "passage_terms": PASSAGE_TERMS,
+    "document_keyword_matches": DOCUMENT_KEYWORD_MATCHES,
+    "candidate_keyword_cosines": CANDIDATE_KEYWORD_COSINES,
 }
