@@ -1,10 +1,11 @@
 """Write ordered text lines as one file through Spark.
 
 Lines are produced and sorted by Spark (range-partitioned, in parallel) and
-written as one part file into a staging folder made for this run.  The part is
-then copied with the Hadoop file system API to the requested path, as a single
-file, so that the result has exactly the requested bytes (for instance no
-final line break).  The copy streams bytes; it never materializes the file.
+written as one part file per range into a staging folder made for this run.
+The parts are then concatenated in range order with the Hadoop file system
+API into the requested path, as a single file, so that the result has exactly
+the requested bytes (for instance no final line break).  The copy streams
+bytes; it never materializes the file.
 """
 
 from __future__ import annotations
@@ -36,14 +37,16 @@ def write_lines(lines: DataFrame, order: list[Column], path: str, line_sep: str
     (
         lines.orderBy(*order)
         .select("text")
-        .coalesce(1)
         .write.option("lineSep", line_sep)
         .option("encoding", "UTF-8")
         .mode("errorifexists")
         .text(staging)
     )
     fs, staging_path = _fs(spark, staging)
-    parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
+    parts = sorted(
+        (s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")),
+        key=lambda p: p.getName(),
+    )
     jvm = _jvm(spark)
     _, target = _fs(spark, path)
     out = fs.create(target, True)
