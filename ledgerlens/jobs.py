@@ -114,9 +114,22 @@ def lexical_candidates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+_SCORE_COLUMNS = ("rec_id", "filename", "chunk_key", "feature", "is_fallback", "has_vector", "max_score", "threshold")
+
+
+def _scores_written(scored: DataFrame) -> DataFrame:
+    """The candidate scores (keys and numbers, no text), written once for several readers.
+
+    The side outputs and the gate then read the stored table instead of
+    re-running the term and vector work, and a lost executor recomputes
+    nothing upstream of it.
+    """
+    return _written(scored.select(*_SCORE_COLUMNS), "candidate-scores")
+
+
 def semantic_gate(spark: SparkSession, root: str) -> DataFrame:
     """Lexical candidates whose best keyword cosine is above the target threshold."""
-    scored = _scored(spark, root, _records(spark, root), _targets(spark, root))
+    scored = _scores_written(_scored(spark, root, _records(spark, root), _targets(spark, root)))
     _written(semantic.missing_vector_counts(scored), "missing-vectors")
     return semantic.semantic_gate(scored).select("rec_id", "chunk_key", "feature", "max_score", "is_fallback")
 
@@ -212,6 +225,7 @@ def write_values_report(spark: SparkSession, root: str) -> DataFrame:
 def funnel_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows surviving each stage per selected filing and target."""
     selected, targets, scored = _gated_selected(spark, root)
+    scored = _scores_written(scored)
     sel_records = _selected_records(spark, root, selected)
     parsed = _parsed(spark, root)
     return audit.funnel_counts(
