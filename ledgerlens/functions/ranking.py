@@ -41,3 +41,21 @@ def latest_by(df: DataFrame, key: str, value: str, order: Column, alias: str | N
     rows is pre-aggregated on the map side and never lands whole in one task.
     """
     return df.groupBy(key).agg(F.max_by(F.col(value), order).alias(alias or value))
+
+
+# Salts per key for joins of per-record facts back onto passage rows.
+SALTS = 32
+
+
+def join_key_facts(rows: DataFrame, facts: DataFrame, key: str, spread: list[str], how: str = "left", salts: int = SALTS) -> DataFrame:
+    """Join ``facts`` (one row per ``key``) onto ``rows`` (many per ``key``), salted.
+
+    A plain join on ``key`` sends every row of one key to one task, and one
+    filing can hold a large share of all passages.  Each row instead takes a
+    salt from a hash of its ``spread`` columns, and the facts are repeated for
+    every salt, so a hot key is split over ``salts`` tasks while the facts
+    table grows only by that factor.
+    """
+    salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(salts)).cast("int"))
+    salted_facts = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_rows.join(salted_facts, [key, "_salt"], how).drop("_salt")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.filenames import fiscal_year
+from ledgerlens.functions.ranking import join_key_facts
 from ledgerlens.functions.text import unigrams_and_bigrams, words
 from ledgerlens.operators.chunks import long_chunks
 from ledgerlens.targets import Target, feature_names, keyword_sets, keywords_frame
@@ -78,8 +79,9 @@ def lexical_candidates(
     """Candidates per (record, passage, target) with ``is_fallback``.
 
     Which targets a document hits at all comes from a partial aggregate (one
-    flag per target and document), joined back by ``rec_id``; no window holds
-    a whole document in one task.
+    flag per target and document), joined back by ``rec_id`` with salts so a
+    huge filing is split over many tasks; no window holds a whole document
+    in one task.
     """
     hit = with_hits(terms if terms is not None else passage_terms(records, stop_words, keep), targets)
     flags = [F.bool_or(F.array_contains("hit_features", F.lit(t.feature))).alias(f"_h{i}") for i, t in enumerate(targets)]
@@ -91,7 +93,7 @@ def lexical_candidates(
         ).alias("doc_hit_features"),
     )
     all_features = feature_names(targets)
-    joined = hit.join(doc_hits, "rec_id", "left").withColumn(
+    joined = join_key_facts(hit, doc_hits, "rec_id", ["chunk_key"]).withColumn(
         "doc_hit_features", F.coalesce(F.col("doc_hit_features"), F.array().cast("array<string>"))
     )
     chosen = F.transform(
@@ -140,9 +142,7 @@ def tfidf_weights(terms: DataFrame) -> DataFrame:
     tf = term_frequencies(terms)
     n_long = terms.groupBy("rec_id").agg(F.count(F.lit(1)).alias("n"))
     idf = (
-        tf.groupBy("rec_id", "term")
-        .agg(F.count(F.lit(1)).alias("df"))
-        .join(n_long, "rec_id")
+        join_key_facts(tf.groupBy("rec_id", "term").agg(F.count(F.lit(1)).alias("df")), n_long, "rec_id", ["term"], "inner")
         .select(
             "rec_id",
             "term",
