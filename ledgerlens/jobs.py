@@ -541,12 +541,12 @@ def value_passage_classifier(spark: SparkSession, root: str, model: str = semant
 
 def near_duplicate_filings(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of filings whose latest deliveries share almost all long passages."""
-    from ledgerlens.operators.duplicates import near_duplicate_filings as pairs
+    from ledgerlens.operators.duplicates import near_duplicate_pairs, shingles
 
     records = _records(spark, root)
     latest = rec.latest_delivery(records).select("rec_id")
     long_latest = chunks.long_chunks(records.join(latest, "rec_id", "left_semi"), keep=("filename",))
-    return pairs(long_latest)
+    return near_duplicate_pairs(_written(shingles(long_latest), "shingles"))
 
 
 # ----------------------------------------------------------------- model stages
