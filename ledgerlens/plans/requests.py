@@ -36,13 +36,12 @@ def build_requests(
         "feature string, system_prompt string, user_prompt string",
     )
     known = F.array(*[F.lit(t.feature) for t in targets])
-    checked = gated.withColumn(
-        "_known",
-        F.when(F.array_contains(known, F.col("feature")), F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("unknown target: "), F.coalesce(F.col("feature"), F.lit("null"))))
-        ),
+    # The check is the output feature column itself, so it runs for every row
+    # that is produced (a separate flag column would be pruned away).
+    checked_feature = F.when(F.array_contains(known, F.col("feature")), F.col("feature")).otherwise(
+        F.raise_error(F.concat(F.lit("unknown target: "), F.coalesce(F.col("feature"), F.lit("null"))))
     )
-    joined = checked.join(F.broadcast(prompts), "feature", "left")
+    joined = gated.join(F.broadcast(prompts), "feature", "left").withColumn("feature", checked_feature)
     system_text = F.replace(F.col("system_prompt"), F.lit("{year}"), F.lit(year))
     user_text = F.replace(
         F.replace(F.replace(F.col("user_prompt"), F.lit("{feature}"), F.col("feature")), F.lit("{year}"), F.lit(year)),
