@@ -155,3 +155,97 @@ def test_semantic_gate(spark, medium):
             want[(rec_id, key, feature)] = (round(best, 9), fb)
     got = {(r["rec_id"], r["chunk_key"], r["feature"]): (round(r["max_score"], 9), r["is_fallback"]) for r in jobs.semantic_gate(spark, medium).collect()}
     assert got == want
+
+
+def _parsed_log(root):
+    log = _pd(root, "model_replies").drop_duplicates("reply_id")
+    out = []
+    for r in log.itertuples():
+        raw = None if pd.isna(r.raw_reply) else r.raw_reply
+        err = None if pd.isna(r.error) else r.error
+        status, info, value = _parse(r.feature, raw, err)
+        out.append(dict(reply_id=r.reply_id, run_id=r.run_id, filename=r.filename, chunk_key=r.chunk_key,
+                        feature=r.feature, at=r.requested_at.value, latency=None if pd.isna(r.latency_ms) else int(r.latency_ms),
+                        status=status, info=info, value=value))
+    return out
+
+
+def _current(parsed, skip_failed):
+    best = {}
+    for p in parsed:
+        if skip_failed and p["status"] == "api_error":
+            continue
+        k = (p["filename"], p["chunk_key"], p["feature"])
+        if k not in best or (p["at"], p["reply_id"]) > (best[k]["at"], best[k]["reply_id"]):
+            best[k] = p
+    return best
+
+
+def _doc_order(chunk_key):
+    m = re.fullmatch(r"section_(\d+)([A-Za-z]*)_line_(\d+)", chunk_key)
+    return (int(m.group(1)), m.group(2), int(m.group(3)))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_resolution_and_evidence(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    parsed = _parsed_log(root)
+    winners = {}
+    for p in _current(parsed, True).values():
+        if p["status"] != "ok":
+            continue
+        k = (p["filename"], p["feature"])
+        if k not in winners or _doc_order(p["chunk_key"]) > _doc_order(winners[k]["chunk_key"]):
+            winners[k] = p
+    want = {k: (p["value"], p["chunk_key"], p["reply_id"]) for k, p in winners.items()}
+    got = {(r[0], r[1]): (r[2], r[3], r[4]) for r in jobs.resolve_feature_values(spark, root).collect()}
+    assert got == want
+
+    evidence = {
+        (f, feat, ck): (f + "_" + ck, p["info"], p["status"]) for (f, ck, feat), p in _current(parsed, False).items()
+    }
+    got_ev = {(r[0], r[1], r[2]): (r[3], r[4], r[5]) for r in jobs.collect_evidence(spark, root).collect()}
+    assert got_ev == evidence
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_run_summary_and_value_checks(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    parsed = _parsed_log(root)
+    runs = defaultdict(list)
+    for p in parsed:
+        runs[p["run_id"]].append(p)
+    want = {
+        run: (
+            len(ps), len({p["filename"] for p in ps}), len({(p["filename"], p["chunk_key"], p["feature"]) for p in ps}),
+            sum(p["status"] == "ok" for p in ps), sum(p["status"] == "api_error" for p in ps),
+            sum(p["status"] == "parse_error" for p in ps), sum(p["latency"] or 0 for p in ps),
+        )
+        for run, ps in runs.items()
+    }
+    got = {
+        r["run_id"]: (r["n_calls"], r["n_filings"], r["n_requests"], r["n_ok"], r["n_failed"], r["n_parse_error"], r["total_latency_ms"])
+        for r in jobs.run_summary(spark, root).collect()
+    }
+    assert got == want
+
+    ok = defaultdict(list)
+    for p in _current(parsed, True).values():
+        if p["status"] == "ok":
+            ok[(p["filename"], p["feature"])].append(p)
+    resolved = {(r[0], r[1]): r[2] for r in jobs.resolve_feature_values(spark, root).collect()}
+    conflicts = {}
+    votes = {}
+    for k, ps in ok.items():
+        vals = sorted({p["value"].strip(WS) for p in ps})
+        if len(vals) >= 2:
+            conflicts[k] = (len(vals), len(ps), tuple(vals), resolved[k])
+        count = defaultdict(list)
+        for p in ps:
+            count[p["value"].strip(WS)].append(_doc_order(p["chunk_key"]))
+        win = max(count, key=lambda v: (len(count[v]), max(count[v])))
+        votes[k] = (win, len(count[win]), len(ps), win == resolved[k].strip(WS))
+    got_c = {(r[0], r[1]): (r[2], r[3], tuple(r[4]), r[5]) for r in jobs.value_conflicts(spark, root).collect()}
+    assert got_c == conflicts
+    got_v = {(r[0], r[1]): (r[2], r[3], r[4], r[5]) for r in jobs.majority_vote_values(spark, root).collect()}
+    assert got_v == votes
