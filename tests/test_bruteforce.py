@@ -249,3 +249,50 @@ def test_run_summary_and_value_checks(spark, data_root, folder):
     assert got_c == conflicts
     got_v = {(r[0], r[1]): (r[2], r[3], r[4], r[5]) for r in jobs.majority_vote_values(spark, root).collect()}
     assert got_v == votes
+
+
+def _resolved(root):
+    parsed = _parsed_log(root)
+    winners = {}
+    for p in _current(parsed, True).values():
+        k = (p["filename"], p["feature"])
+        if p["status"] == "ok" and (k not in winners or _doc_order(p["chunk_key"]) > _doc_order(winners[k]["chunk_key"])):
+            winners[k] = p
+    return {k: p["value"] for k, p in winners.items()}
+
+
+def _money(v):
+    s = v.strip(WS)
+    neg = len(s) >= 2 and s.startswith("(") and s.endswith(")")
+    inner = s[1:-1].strip(WS) if neg else s
+    cleaned = inner.replace("$", "").replace(",", "").strip(WS)
+    m = re.fullmatch(r"(\d+(?:\.\d+)?)(?:[ \t]+(thousand|million|billion))?", cleaned, re.IGNORECASE)
+    if not m:
+        return None, None
+    unit = m.group(2).lower() if m.group(2) else None
+    scale = {"thousand": 1e3, "million": 1e6, "billion": 1e9}.get(unit, 1.0)
+    return float(m.group(1)) * scale * (-1.0 if neg else 1.0), unit
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_money_and_industry_labels(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    resolved = _resolved(root)
+    want = {k: (v, *_money(v)) for k, v in resolved.items() if k[1] in ("REVENUE", "LOSS")}
+    got = {(r[0], r[1]): (r[2], r[3], r[4]) for r in jobs.normalize_money_values(spark, root).collect()}
+    assert set(got) == set(want)
+    for k, (v, amount, unit) in want.items():
+        assert got[k][0] == v and got[k][2] == unit, (k, got[k], want[k])
+        assert (got[k][1] is None) == (amount is None) and (amount is None or math.isclose(got[k][1], amount, rel_tol=1e-12)), (k, got[k], want[k])
+
+    labels = defaultdict(lambda: (set(), set()))
+    for (f, feat), v in resolved.items():
+        if feat != "INDUSTRY":
+            continue
+        label = re.sub(f"[{re.escape(WS)}]+", " ", v.strip(WS)).lower()
+        label = label[: -len(" industry")] if label.endswith(" industry") else label
+        labels[label][0].add(f)
+        labels[label][1].add(v)
+    want_l = {k: (len(a), len(b)) for k, (a, b) in labels.items()}
+    got_l = {r[0]: (r[1], r[2]) for r in jobs.industry_label_counts(spark, root).collect()}
+    assert got_l == want_l
