@@ -5,6 +5,7 @@ import math
 import os
 import re
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -296,3 +297,62 @@ def test_money_and_industry_labels(spark, data_root, folder):
     want_l = {k: (len(a), len(b)) for k, (a, b) in labels.items()}
     got_l = {r[0]: (r[1], r[2]) for r in jobs.industry_label_counts(spark, root).collect()}
     assert got_l == want_l
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reply_status_and_model_agreement(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    log = _pd(root, "model_replies").drop_duplicates("reply_id").set_index("reply_id")
+    parsed = _parsed_log(root)
+    per = defaultdict(lambda: defaultdict(int))
+    for p in parsed:
+        per[(p["run_id"], log.loc[p["reply_id"], "model"])][p["status"]] += 1
+    want = {
+        (run, model, st): (n, n / sum(c.values())) for (run, model), c in per.items() for st, n in c.items()
+    }
+    got = {(r[0], r[1], r[2]): (r[3], r[4]) for r in jobs.reply_status_by_run_model(spark, root).collect()}
+    assert set(got) == set(want)
+    assert all(got[k][0] == want[k][0] and math.isclose(got[k][1], want[k][1]) for k in want)
+
+    latest = {}
+    for p in parsed:
+        if p["status"] != "ok":
+            continue
+        k = (p["filename"], p["chunk_key"], p["feature"], log.loc[p["reply_id"], "model"])
+        if k not in latest or (p["at"], p["reply_id"]) > (latest[k]["at"], latest[k]["reply_id"]):
+            latest[k] = p
+    by_passage = defaultdict(dict)
+    for (f, ck, feat, model), p in latest.items():
+        by_passage[(f, ck, feat)][model] = p["value"].strip(WS)
+    pairs = defaultdict(lambda: [0, 0])
+    for (f, ck, feat), vals in by_passage.items():
+        for a, b in combinations(sorted(vals), 2):
+            pairs[(a, b, feat)][0] += 1
+            pairs[(a, b, feat)][1] += vals[a] == vals[b]
+    got_m = {(r[0], r[1], r[2]): [r[3], r[4]] for r in jobs.model_agreement(spark, root).collect()}
+    assert got_m == dict(pairs)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_coverage_and_processed_counts(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    resolved = _resolved(root)
+    records = _pd(root, "report_records")
+    names = {f for f in records["filename"].dropna() if re.fullmatch(r"\d+_\d{4}\.htm", f)}
+    cov = {}
+    for year in {f.split("_")[1][:4] for f in names}:
+        in_year = {f for f in names if f.split("_")[1][:4] == year}
+        for feat in ("REVENUE", "LOSS", "INDUSTRY"):
+            n = sum((f, feat) in resolved for f in in_year)
+            cov[(year, feat)] = (len(in_year), n, n / len(in_year))
+    got = {(r[0], r[1]): (r[2], r[3], r[4]) for r in jobs.value_coverage_by_year(spark, root).collect()}
+    assert got == cov
+
+    grid = {(r["filename"], r["feature"]) for r in jobs.complete_value_grid(spark, root).collect()}
+    evidence = _current(_parsed_log(root), False)
+    counts = defaultdict(int)
+    for (f, ck, feat) in evidence:
+        counts[(f, feat)] += 1
+    want = {k: counts.get(k, 0) for k in grid}
+    got_c = {(r[0], r[1]): r[2] for r in jobs.count_processed_chunks(spark, root).collect()}
+    assert got_c == want
