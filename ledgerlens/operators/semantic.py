@@ -27,7 +27,7 @@ from ledgerlens.functions.vectors import (
     with_elements,
 )
 from ledgerlens.storage import collect_bounded
-from ledgerlens.targets import Target, feature_names, keywords_frame
+from ledgerlens.targets import Target, feature_names
 
 DEFAULT_MODEL = "encoder-mini-384"
 MAX_KEYWORD_VECTORS = 100_000
@@ -46,15 +46,14 @@ class KeywordSet:
 def keyword_vector_sets(keyword_vectors: DataFrame, targets: Sequence[Target], model: str = DEFAULT_MODEL) -> list[KeywordSet]:
     """Per target its threshold and keyword vectors, collected with a size check.
 
-    Only the targets' own keywords are kept and copies of a (feature, keyword)
-    row are dropped, so the list is bounded by the target table.  A target
-    with no vector for the model gets none and therefore scores 0.
+    Every stored keyword vector of the target's name and the model counts;
+    copies of a (feature, keyword) row are dropped.  The table is settings-
+    sized (one row per target keyword) and the collect refuses a larger one.
+    A target with no vector for the model gets none and therefore scores 0.
     """
-    spark = keyword_vectors.sparkSession
-    wanted = keywords_frame(spark, targets)
+    names = [t.feature for t in targets]
     rows = collect_bounded(
-        keyword_vectors.filter(F.col("model") == model)
-        .join(F.broadcast(wanted), ["feature", "keyword"], "left_semi")
+        keyword_vectors.filter((F.col("model") == model) & F.col("feature").isin(*names))
         .dropDuplicates(["feature", "keyword"])
         .select("feature", "keyword", "vector"),
         MAX_KEYWORD_VECTORS,

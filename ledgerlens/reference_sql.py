@@ -319,7 +319,7 @@ scored AS (
     SELECT c.rec_id, c.chunk_key, c.feature, c.is_fallback, s.threshold,
            coalesce(max({_cosine("vecs.v", "kvs.k")}), 0.0) AS max_score
     FROM candidates c JOIN vecs USING (rec_id, chunk_key) JOIN target_specs s USING (feature)
-    LEFT JOIN (SELECT kvs.* FROM kvs JOIN kw USING (feature, keyword)) kvs USING (feature)
+    LEFT JOIN kvs USING (feature)
     GROUP BY c.rec_id, c.chunk_key, c.feature, c.is_fallback, s.threshold
 )"""
 
@@ -343,7 +343,7 @@ rows AS (
     SELECT h.rec_id, h.chunk_key, h.feature, h.hit AS lexical, s.threshold,
            coalesce(max({_cosine("vecs.v", "kvs.k")}), 0.0) AS max_score
     FROM hits h JOIN vecs USING (rec_id, chunk_key) JOIN target_specs s USING (feature)
-    LEFT JOIN (SELECT kvs.* FROM kvs JOIN kw USING (feature, keyword)) kvs USING (feature)
+    LEFT JOIN kvs USING (feature)
     GROUP BY ALL
 ),
 grid AS (SELECT feature, l AS lexical, m AS semantic FROM target_specs, (VALUES (false), (true)) a(l), (VALUES (false), (true)) b(m)),
@@ -453,7 +453,7 @@ CANDIDATE_KEYWORD_COSINES = f"""
 WITH {TERMS_CTE},{VECTORS_CTE}
 SELECT c.rec_id, c.chunk_key, c.feature, kvs.keyword, {_cosine("vecs.v", "kvs.k")} AS cosine
 FROM candidates c JOIN vecs USING (rec_id, chunk_key)
-JOIN (SELECT kvs.* FROM kvs JOIN kw USING (feature, keyword)) kvs USING (feature)
+JOIN kvs USING (feature)
 """
 
 ALL = {
