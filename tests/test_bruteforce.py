@@ -356,3 +356,69 @@ def test_coverage_and_processed_counts(spark, data_root, folder):
     want = {k: counts.get(k, 0) for k in grid}
     got_c = {(r[0], r[1]): r[2] for r in jobs.count_processed_chunks(spark, root).collect()}
     assert got_c == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_latency_quantiles_within_rank_error(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    log = _pd(root, "model_replies").drop_duplicates("reply_id")
+    log = log[log.latency_ms.notna()]
+    groups = {k: sorted(int(x) for x in g.latency_ms) for k, g in log.groupby(["model", "feature"])}
+    got = {(r["model"], r["feature"]): r for r in jobs.latency_quantiles_by_model(spark, root).collect()}
+    assert set(got) == set(groups)
+    for k, vals in groups.items():
+        n = len(vals)
+        assert got[k]["n"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            v = got[k][col]
+            below = sum(x < v for x in vals)
+            upto = sum(x <= v for x in vals)
+            assert below - 0.01 * n <= q * n <= upto + 0.01 * n, (k, col, v, below, upto, n)
+
+
+def test_funnel_and_status(spark, medium):
+    selected = [r for r in jobs.select_filings_for_year(spark, medium).collect() if r["filename"] is not None]
+    features = sorted(_targets(medium))
+    chunks = defaultdict(lambda: [0, 0])
+    for r in jobs.chunk_documents(spark, medium).collect():
+        chunks[r["rec_id"]][0] += 1
+        chunks[r["rec_id"]][1] += r["is_long"]
+    lexical = defaultdict(int)
+    for r in jobs.lexical_candidates(spark, medium).collect():
+        lexical[(r["rec_id"], r["feature"])] += 1
+    semantic = defaultdict(int)
+    for r in jobs.semantic_gate(spark, medium).collect():
+        semantic[(r["rec_id"], r["feature"])] += 1
+    parsed = _parsed_log(medium)
+    replied = defaultdict(int)
+    for (f, _, feat) in _current(parsed, False):
+        replied[(f, feat)] += 1
+    accepted = defaultdict(int)
+    for (f, _, feat), p in _current(parsed, True).items():
+        accepted[(f, feat)] += p["status"] == "ok"
+    want = {}
+    for s in selected:
+        rid, f = s["rec_id"], s["filename"]
+        for feat in features:
+            stages = {
+                "chunks": chunks[rid][0], "long": chunks[rid][1], "lexical": lexical[(rid, feat)],
+                "semantic": semantic[(rid, feat)], "replied": replied[(f, feat)], "accepted": accepted[(f, feat)],
+            }
+            want.update({(rid, feat, st): n for st, n in stages.items()})
+    got = {(r[0], r[1], r[2]): r[3] for r in jobs.funnel_counts(spark, medium).collect()}
+    assert got == want
+    status = {}
+    for s in selected:
+        rid = s["rec_id"]
+        per = lambda st: [want[(rid, feat, st)] for feat in features]
+        if chunks[rid][0] == 0:
+            status[rid] = "no_sections"
+        elif chunks[rid][1] == 0:
+            status[rid] = "no_long_chunks"
+        elif not any(per("semantic")):
+            status[rid] = "no_semantic_match"
+        elif not any(per("accepted")):
+            status[rid] = "no_value"
+        else:
+            status[rid] = "ok"
+    assert {r[0]: r[1] for r in jobs.document_status(spark, medium).collect()} == status
