@@ -422,3 +422,44 @@ def test_funnel_and_status(spark, medium):
         else:
             status[rid] = "ok"
     assert {r[0]: r[1] for r in jobs.document_status(spark, medium).collect()} == status
+
+
+def test_threshold_calibration(spark, medium):
+    cands = [(r["rec_id"], r["chunk_key"], r["feature"]) for r in jobs.lexical_candidates(spark, medium).collect()]
+    names = dict(_pd(medium, "report_records")[["rec_id", "filename"]].itertuples(index=False))
+    pv = _pd(medium, "passage_vectors")
+    pv = pv[pv.model == "encoder-mini-384"]
+    vec = {(r.rec_id, r.chunk_key): r.vector for r in pv.itertuples()}
+    kv = _pd(medium, "keyword_vectors")
+    kv = kv[kv.model == "encoder-mini-384"].drop_duplicates(["feature", "keyword"])
+    kvs = defaultdict(list)
+    for r in kv.itertuples():
+        kvs[r.feature].append(r.vector)
+    current = _current(_parsed_log(medium), True)
+    labelled = defaultdict(list)
+    for rec_id, key, feature in cands:
+        v = vec.get((rec_id, key))
+        reply = current.get((names.get(rec_id), key, feature))
+        if v is None or reply is None:
+            continue
+        score = max((_cos(v, k) for k in kvs[feature]), default=0.0)
+        labelled[feature].append((score, reply["status"] == "ok"))
+    want = {}
+    for feature, rows in labelled.items():
+        if not any(lab for _, lab in rows):
+            continue
+        best = None
+        for i in range(20):
+            t = round(i * 0.05, 2)
+            tp = sum(s > t and lab for s, lab in rows)
+            fp = sum(s > t and not lab for s, lab in rows)
+            fn = sum(s <= t and lab for s, lab in rows)
+            f1 = 2 * tp / (2 * tp + fp + fn)
+            if best is None or f1 > best[3]:
+                best = (t, tp / (tp + fp) if tp + fp else 0.0, tp / (tp + fn), f1)
+        want[feature] = (*(round(x, 9) for x in best), len(rows))
+    got = {
+        r["feature"]: (*(round(r[c], 9) for c in ("threshold", "precision", "recall", "f1")), r["n_labelled"])
+        for r in jobs.threshold_calibration(spark, medium).collect()
+    }
+    assert got == want and len(got) > 0
