@@ -463,3 +463,38 @@ def test_threshold_calibration(spark, medium):
         for r in jobs.threshold_calibration(spark, medium).collect()
     }
     assert got == want and len(got) > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_value_provenance(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    resolved = {}
+    parsed = _parsed_log(root)
+    for p in _current(parsed, True).values():
+        k = (p["filename"], p["feature"])
+        if p["status"] == "ok" and (k not in resolved or _doc_order(p["chunk_key"]) > _doc_order(resolved[k]["chunk_key"])):
+            resolved[k] = p
+    records = _pd(root, "report_records")
+    latest = {}
+    for r in records.itertuples(index=False):
+        if r.filename is None:
+            continue
+        key = (r.ingested_at.value, r.rec_id)
+        if r.filename not in latest or key > latest[r.filename][0]:
+            latest[r.filename] = (key, r._asdict())
+    want = {}
+    for (f, feat), p in resolved.items():
+        row = None
+        if f in latest:
+            rec = latest[f][1]
+            m = re.fullmatch(r"(section_\w+?)_line_(\d+)", p["chunk_key"])
+            text = rec.get(m.group(1)) if m else None
+            if text:
+                lines = text.split("\n")
+                i = int(m.group(2))
+                if i < len(lines) and lines[i].strip(WS):
+                    content = lines[i].strip(WS)
+                    row = (rec["rec_id"], m.group(1), i, content, p["value"].strip(WS).lower() in content.lower())
+        want[(f, feat)] = (p["value"], *(row or (None, None, None, None, None)))
+    got = {(r[0], r[1]): tuple(r[2:]) for r in jobs.value_provenance(spark, root).collect()}
+    assert got == want
