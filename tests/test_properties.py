@@ -103,3 +103,19 @@ def test_max_score_takes_the_best_keyword_and_keeps_missing_vectors(spark):
     assert pairs == 2 * (len(ODD_VECTORS) - 1)
     none = with_max_score(df, [KeywordSet("T", 0.5, ())]).filter("rec_id = 1").first()
     assert none["max_score"] == 0.0
+
+
+def test_wide_values_equal_the_long_grid(spark, medium):
+    grid = jobs.complete_value_grid(spark, medium).collect()
+    want = {}
+    for r in grid:
+        want.setdefault(r["filename"], {"Year": r["year"]})[r["feature"]] = r["feature_value"]
+    got = {
+        r["Filename"]: {"Year": r["Year"], "REVENUE": r["REVENUE"], "LOSS": r["LOSS"], "INDUSTRY": r["INDUSTRY"]}
+        for r in jobs.pivot_values_wide(spark, medium).collect()
+    }
+    assert got == want and len(got) > 0
+    csv_rows = jobs.write_values_csv(spark, medium).collect()
+    assert {(r["Feature"], r["Filename"], r["Year"], r["Feature_Value"]) for r in csv_rows} == {
+        (r["feature"], r["filename"], r["year"], r["feature_value"]) for r in grid
+    }
