@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import near_duplicates, quality, toxicity
+from ledgerlens.llm import decontamination, near_duplicates, quality, toxicity
 from ledgerlens.llm.labelled import fold
 
 TOXIC_FROM = 0.5
@@ -40,3 +40,15 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of near duplicates each document belongs to, and the one of each group that stays."""
     return near_duplicates.near_duplicate_components(_read(spark, root, "documents"))
+
+
+def benchmark_passages_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document stand in benchmark passages, and the items they come from."""
+    found = decontamination.find_passages(_read(spark, root, "documents").select("doc_id", "text"), _read(spark, root, "benchmark"))
+    return found.select(
+        "doc_id", "found.n_words", "found.n_hit",
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
+        (F.col("found.n_hit") > 0).alias("contaminated"),
+        "found.items", "found.spans",
+    )
