@@ -5,10 +5,10 @@ Every function takes the session and the folder and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontamination, near_duplicates, quality, toxicity
+from ledgerlens.llm import decontamination, near_duplicates, personal_data, quality, toxicity
 from ledgerlens.llm.labelled import fold
 
 TOXIC_FROM = 0.5
@@ -52,3 +52,17 @@ def benchmark_passages_in_documents(spark: SparkSession, root: str) -> DataFrame
         (F.col("found.n_hit") > 0).alias("contaminated"),
         "found.items", "found.spans",
     )
+
+
+def _joined_spans(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+
+def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document: counts and digest of the base patterns' spans, and all spans."""
+    docs = _read(spark, root, "documents")
+    found = docs.select("doc_id", personal_data.personal_data(personal_data.fit_personal_data(docs), F.col("text")).alias("found"))
+    base = F.filter("found", lambda s: s["base"])
+    kinds = F.transform(base, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_joined_spans(base), 256).alias("base_sha256"), _joined_spans(F.col("found")).alias("spans"))
