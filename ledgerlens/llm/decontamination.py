@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.llm.passage_index import PassageIndex
 from ledgerlens.llm.stages import stored
-from ledgerlens.llm.words import hashed_words
+from ledgerlens.llm.words import hashed_words, spread
 
 WINDOW = 10
 BLOCK_BYTES = 32 << 20
@@ -66,11 +66,6 @@ def benchmark_windows(items: list[tuple[str | None, str | None]], window: int =
     return Windows(words, by_length, [None if i is None else str(i) for i, _ in items])
 
 
-def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """All of ``start, start + 1, ...`` for each start, ``count`` numbers each."""
-    return np.repeat(starts - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts) + np.arange(int(counts.sum()))
-
-
 def find_in_shard(texts: pa.Array, windows: Windows) -> tuple[np.ndarray, dict[int, np.ndarray], dict[int, set[str]]]:
     """Words of each text; for texts with hits, which of their words are hit and the ids of the items found."""
     hashed = hashed_words(texts, BETWEEN)
@@ -88,7 +83,7 @@ def find_in_shard(texts: pa.Array, windows: Windows) -> tuple[np.ndarray, dict[i
     starts, sizes = starts[long], sizes[long]
     if not len(starts):
         return counts, {}, {}
-    origin = _spread(starts, sizes + 1)  # the place after each stretch holds a separator
+    origin = spread(starts, sizes + 1)  # the place after each stretch holds a separator
     symbols = at[np.minimum(origin, len(at) - 1)] + 2
     symbols[np.cumsum(sizes + 1) - 1] = 1
     index = PassageIndex(symbols)
@@ -97,11 +92,11 @@ def find_in_shard(texts: pa.Array, windows: Windows) -> tuple[np.ndarray, dict[i
     for rows, bounds, owners in windows.by_length:
         low, high = index.search(rows)
         window = np.repeat(np.arange(len(rows)), high - low)
-        places = index.locate(_spread(low, high - low))
+        places = index.locate(spread(low, high - low))
         np.add.at(change, places, 1)
         np.add.at(change, places + rows.shape[1], -1)
         held = bounds[window + 1] - bounds[window]
-        pairs = np.unique(np.stack([np.repeat(hashed.text[origin[places]], held), owners[_spread(bounds[window], held)]]), axis=1)
+        pairs = np.unique(np.stack([np.repeat(hashed.text[origin[places]], held), owners[spread(bounds[window], held)]]), axis=1)
         for text, item in pairs.T.tolist():
             found.setdefault(text, set()).add(windows.items[item])
     hit = origin[np.cumsum(change[:-1]) > 0]

@@ -5,10 +5,12 @@ Every function takes the session and the folder and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontamination, near_duplicates, personal_data, quality, toxicity
+from ledgerlens.llm import decontamination, near_duplicates, personal_data, pieces, quality, toxicity
 from ledgerlens.llm.labelled import fold
 
 TOXIC_FROM = 0.5
@@ -66,3 +68,13 @@ def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
     kinds = F.transform(base, lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(_joined_spans(base), 256).alias("base_sha256"), _joined_spans(F.col("found")).alias("spans"))
+
+
+def document_pieces(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
+    """Best and next best SentencePiece encodings of each document, and whether decoding gives its text back."""
+    path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = _read(spark, root, "documents").select("doc_id", "text", pieces.encode_pieces(path, F.col("text")).alias("e"))
+    return encoded.select(
+        "doc_id", F.size("e.ids").cast("long").alias("n_pieces"), "e.ids", "e.score", "e.others",
+        (pieces.decode_pieces(path, F.col("e.ids")) == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    )

@@ -134,3 +134,19 @@ def hashed_words(texts: pa.Array, space: np.ndarray = SPACE, shapes: bool = Fals
     columns = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)]
     number = np.searchsorted(bounds, columns[0], "right") - 1
     return Words(number, mixed(columns[1]), mixed(columns[2]) if shapes else None, len(texts))
+
+
+def slices(texts: pa.Array, most: int = 8 << 20) -> list[slice]:
+    """Row ranges of about ``most`` bytes each, so that the arrays made from a batch stay small."""
+    _, bounds = text_bytes(texts)
+    out, first = [], 0
+    while first < len(texts):
+        to = max(first + 1, int(np.searchsorted(bounds, bounds[first] + most, "right")) - 1)
+        out.append(slice(first, to))
+        first = to
+    return out
+
+
+def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """All of ``start, start + 1, ...`` for each start, ``count`` numbers each."""
+    return np.repeat(starts - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts) + np.arange(int(counts.sum()))
