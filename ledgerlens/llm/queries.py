@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontamination, near_duplicates, personal_data, pieces, quality, toxicity
+from ledgerlens.llm import decontamination, fingerprints, near_duplicates, personal_data, pieces, quality, sharding, toxicity, url_filter
 from ledgerlens.llm.labelled import fold
 
 TOXIC_FROM = 0.5
@@ -78,3 +78,32 @@ def document_pieces(spark: SparkSession, root: str, model_file: str | None = Non
         "doc_id", F.size("e.ids").cast("long").alias("n_pieces"), "e.ids", "e.score", "e.others",
         (pieces.decode_pieces(path, F.col("e.ids")) == F.coalesce("text", F.lit(""))).alias("round_trip"),
     )
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to allow or block each page, by rule or by the learned score of its URL."""
+    return url_filter.judge_urls(_read(spark, root, "pages"), url_filter.fit_urls(url_filter.labelled_urls(spark)))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Eight shards of nearly equal bytes; equal texts share a shard."""
+    return sharding.shard_by_bytes(_read(spark, root, "documents"), 8)
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of each document and of an edited version of it, and how alike they and the next document's are.
+
+    The edited version ends with the beginning of the next document instead of its own second half.
+    """
+    docs = _read(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    printed = docs.withColumn("fingerprint", fingerprints.fingerprint("text"))
+    half = F.floor(F.length("text") / 2).cast("int")
+    pairs = fingerprints.with_next(printed, "doc_id", {"text": "next_text", "fingerprint": "next_fingerprint"})
+    edited = F.concat(F.col("text").substr(F.lit(1), F.length("text") - half), F.col("next_text").substr(F.lit(1), half))
+    pairs = pairs.withColumn("edited", edited).withColumn("edited_fingerprint", fingerprints.fingerprint("edited"))
+    return pairs.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        "fingerprint", "edited_fingerprint",
+        fingerprints.fingerprint_likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        fingerprints.fingerprint_likeness("fingerprint", "next_fingerprint").alias("near_next"),
+    )
