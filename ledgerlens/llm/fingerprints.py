@@ -20,8 +20,6 @@ from collections import Counter
 from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -135,31 +133,3 @@ def fingerprint_likeness(a: pa.Array, b: pa.Array) -> pa.Array:
     """Likeness of two fingerprints, 0 to 1; null if either is missing."""
     pairs = zip(a.to_pylist(), b.to_pylist(), strict=True)
     return pa.array([None if x is None or y is None else 1.0 if x == y else likeness(read(x), read(y)) for x, y in pairs], pa.float64())
-
-
-def with_next(docs: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
-    """Add columns of the next row by ``key`` (after the last row: of the first one).
-
-    Rows are dealt into ranges of the key, one for each shuffle partition.  The
-    first row of each range also goes, marked, to the end of the range before,
-    so a window over one range sees every row's successor.  Rows without a key
-    come first; rows that repeat one are ordered by their other columns.
-    """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = [i / parts for i in range(parts)]
-    bounds = sorted({float(b) for b in docs.agg(F.percentile_approx(key, shares, 10 * parts)).first()[0] or []})
-    value = F.coalesce(F.col(key).cast("double"), F.lit(float("-inf")))
-    edges = [float("-inf"), *bounds[1:], float("inf")]
-    ranged = docs.withColumn("_value", value)
-    if len(edges) > 2:
-        ranged = Bucketizer(splits=edges, inputCol="_value", outputCol="_range").transform(ranged)
-    else:
-        ranged = ranged.withColumn("_range", F.lit(0.0))
-    least = docs.agg(F.min(value)).first()[0]
-    firsts = F.col("_value").isin([*bounds[1:], least])
-    before = F.when(F.col("_value") == least, F.lit(float(len(edges) - 2))).otherwise(F.col("_range") - 1)
-    marked = F.when(firsts, F.array(F.struct(F.col("_range").alias("range"), F.lit(0).alias("guest")), F.struct(before.alias("range"), (1 + (F.col("_value") == least).cast("int")).alias("guest"))))
-    rows = ranged.select("*", F.explode(F.coalesce(marked, F.array(F.struct(F.col("_range").alias("range"), F.lit(0).alias("guest"))))).alias("_at"))
-    window = Window.partitionBy("_at.range").orderBy("_at.guest", "_value", *columns)
-    following = rows.select("*", *(F.lead(c).over(window).alias(name) for c, name in columns.items()))
-    return following.where("_at.guest = 0").drop("_value", "_range", "_at")

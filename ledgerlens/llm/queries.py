@@ -10,8 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontamination, fingerprints, near_duplicates, personal_data, pieces, quality, sharding, toxicity, url_filter
+from ledgerlens.llm import decontamination, fingerprints, key_order, near_duplicates, personal_data, pieces, quality, sharding, token_files, toxicity, url_filter
 from ledgerlens.llm.labelled import fold
+from ledgerlens.storage import work_dir
 
 TOXIC_FROM = 0.5
 
@@ -98,7 +99,7 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     docs = _read(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     printed = docs.withColumn("fingerprint", fingerprints.fingerprint("text"))
     half = F.floor(F.length("text") / 2).cast("int")
-    pairs = fingerprints.with_next(printed, "doc_id", {"text": "next_text", "fingerprint": "next_fingerprint"})
+    pairs = key_order.with_next(printed, "doc_id", {"text": "next_text", "fingerprint": "next_fingerprint"})
     edited = F.concat(F.col("text").substr(F.lit(1), F.length("text") - half), F.col("next_text").substr(F.lit(1), half))
     pairs = pairs.withColumn("edited", edited).withColumn("edited_fingerprint", fingerprints.fingerprint("edited"))
     return pairs.select(
@@ -107,3 +108,10 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
         fingerprints.fingerprint_likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         fingerprints.fingerprint_likeness("fingerprint", "next_fingerprint").alias("near_next"),
     )
+
+
+def document_token_ids(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Write all documents as coded token ids and describe each document from what the files hold."""
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    folder = token_files.write_token_files(_read(spark, root, "documents"), path, work_dir(spark, "token-ids"))
+    return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", "ids_crc32")
