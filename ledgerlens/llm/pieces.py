@@ -278,7 +278,7 @@ def encode_pieces(path: str, text: Column, n: int = BEST) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = piece_model(path)
         for texts in batches:
-            parts = [model.encode(texts[s.start : s.stop], n) for s in slices(texts, 16 << 20)]
+            parts = [model.encode(texts[s.start : s.stop], n) for s in slices(texts, 4 << 20)]
             yield pa.concat_arrays(parts) if parts else model.encode(texts, n)
 
     return encode(text)
@@ -291,7 +291,7 @@ def decode_pieces(path: str, ids: Column) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = piece_model(path)
         for lists in batches:
-            parts = [model.decode(lists[i : i + 1000]) for i in range(0, len(lists), 1000)]
+            parts = [model.decode(lists[i : i + 500]) for i in range(0, len(lists), 500)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return decode(ids)
