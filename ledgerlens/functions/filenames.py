@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A well-formed filing name: company number, underscore, four-digit year, ".htm".
-FILENAME_PATTERN = r"^(\d+)_(\d{4})\.htm$"
+# A well-formed filing name: company number, underscore, four-digit year, ".htm", and nothing after it.
+FILENAME_PATTERN = r"^(\d+)_(\d{4})\.htm\z"
 
 
 def is_well_formed(filename: Column) -> Column:

@@ -34,15 +34,6 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "pos") -> DataFr
     )
 
 
-def latest_by(df: DataFrame, key: str, value: str, order: Column, alias: str | None = None) -> DataFrame:
-    """One row per ``key`` holding the ``value`` of the row greatest in ``order``.
-
-    ``max_by`` is a partial aggregate, so a key that holds a large share of the
-    rows is pre-aggregated on the map side and never lands whole in one task.
-    """
-    return df.groupBy(key).agg(F.max_by(F.col(value), order).alias(alias or value))
-
-
 # Salts per key for joins of per-record facts back onto passage rows.
 SALTS = 32
 

@@ -1,18 +1,16 @@
-"""Vector column expressions computed in double precision, JVM-side."""
+"""Cosines in double precision: column expressions for single pairs, array code for many keyword vectors."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def as_double_array(v: Column) -> Column:
-    return F.transform(v, lambda x: x.cast("double"))
-
-
 def dot(a: Column, b: Column) -> Column:
     return F.aggregate(
         F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")),
@@ -35,75 +33,26 @@ def safe_cosine(a: Column, b: Column) -> Column:
     return F.nanvl(F.coalesce(ratio, F.lit(0.0)), F.lit(0.0))
 
 
-def max_cosine(v: Column, keyword_vectors: Column) -> Column:
-    """Best cosine of ``v`` against an array of keyword vectors (0 if none)."""
-    return F.coalesce(
-        F.array_max(F.transform(keyword_vectors, lambda k: safe_cosine(v, k))),
-        F.lit(0.0),
-    )
-
-
-# Keyword vectors are settings-sized and known when the plan is built, so
-# their cosines can be written out as plain arithmetic on the passage vector's
-# elements.  Unlike the lambdas above, these expressions are compiled by
-# whole-stage code generation.  The elements become their own non-null double
-# columns first (NaN standing for a missing element, which scores 0 either
-# way), which keeps the generated code small enough to compile for dozens of
-# keywords.  Sums run left to right from 0.0, as the lambdas do, so both forms
-# give the same double.
-
-ELEMENT = "_e{}"
-WIDTH_OK = "_width_ok"
-NORM = "_norm"
-
-
-def literal_norm(values: Sequence[float]) -> float:
-    acc = 0.0
-    for x in values:
-        acc = acc + float(x) * float(x)
-    return math.sqrt(acc)
-
-
-def with_elements(df: DataFrame, vector: str, width: int) -> DataFrame:
-    """Add the first ``width`` elements of ``vector``, a width check and the norm."""
-    v = F.col(vector)
-    elements = [F.coalesce(F.get(v, i).cast("double"), F.lit(float("nan"))).alias(ELEMENT.format(i)) for i in range(width)]
-    out = df.select("*", (F.size(v) == F.lit(width)).alias(WIDTH_OK), *elements)
-    acc: Column = F.lit(0.0)
-    for i in range(width):
-        e = F.col(ELEMENT.format(i))
-        acc = acc + e * e
-    return out.withColumn(NORM, F.sqrt(acc))
-
-
-def drop_elements(df: DataFrame, width: int) -> DataFrame:
-    return df.drop(WIDTH_OK, NORM, *[ELEMENT.format(i) for i in range(width)])
-
-
-def cosine_to_literal(values: Sequence[float]) -> Column:
-    """:func:`safe_cosine` of the element columns against a literal vector.
-
-    A width mismatch, a missing element, a zero norm or a NaN scores 0.
-    """
-    dot: Column = F.lit(0.0)
-    for i, x in enumerate(values):
-        dot = dot + F.col(ELEMENT.format(i)) * F.lit(float(x))
-    ratio = F.try_divide(dot, F.col(NORM) * F.lit(literal_norm(values)))
-    return F.nanvl(F.coalesce(F.when(F.col(WIDTH_OK), ratio), F.lit(0.0)), F.lit(0.0))
-
-
-def pair_cosine(v: Column, k: Column, k_norm: Column, width: int) -> Column:
-    """:func:`safe_cosine` of two array columns of a known width, unrolled.
+def cosines(vectors: pa.Array, keys: Sequence[Sequence[float]]) -> np.ndarray:
+    """:func:`safe_cosine` of every vector of a batch against every key: one row a vector, one column a key.
 
-    ``k_norm`` is the precomputed length of ``k``.  A width mismatch, a
-    missing element, a zero norm or a NaN scores 0.
+    Works for any width.  Sums run element by element from the left, as the
+    column expression's do, so both give the same double.
     """
-    dot: Column = F.lit(0.0)
-    sq: Column = F.lit(0.0)
-    for i in range(width):
-        e = F.get(v, i).cast("double")
-        dot = dot + e * F.get(k, i).cast("double")
-        sq = sq + e * e
-    ratio = F.try_divide(dot, F.sqrt(sq) * k_norm)
-    same_width = (F.size(v) == F.lit(width)) & (F.size(k) == F.lit(width))
-    return F.nanvl(F.coalesce(F.when(same_width, ratio), F.lit(0.0)), F.lit(0.0))
+    out = np.zeros((len(vectors), len(keys)))
+    widths = pc.fill_null(pc.list_value_length(vectors), -1).to_numpy(zero_copy_only=False)
+    for width in {len(k) for k in keys}:
+        rows, columns = np.flatnonzero(widths == width), [i for i, k in enumerate(keys) if len(k) == width]
+        if not len(rows) or not width:
+            continue
+        own = vectors.take(pa.array(rows)).flatten().cast(pa.float64()).to_numpy(zero_copy_only=False).reshape(-1, width)
+        other = np.array([keys[i] for i in columns], float)
+        dots, own_square, other_square = np.zeros((len(rows), len(columns))), np.zeros(len(rows)), np.zeros(len(columns))
+        for x, y in zip(own.T, other.T, strict=True):
+            dots += np.outer(x, y)
+            own_square += x * x
+            other_square += y * y
+        lengths = np.outer(np.sqrt(own_square), np.sqrt(other_square))
+        ratio = np.divide(dots, lengths, out=np.zeros_like(dots), where=lengths != 0)
+        out[np.ix_(rows, columns)] = np.where(np.isnan(ratio), 0.0, ratio)
+    return out

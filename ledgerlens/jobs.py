@@ -87,10 +87,9 @@ def scan_manifest_records(spark: SparkSession, root: str, year: str = DEFAULT_YE
 def validate_records(spark: SparkSession, root: str) -> DataFrame:
     """Validity and first failing reason per record; routes records to clean and quarantine tables."""
     records = _records(spark, root)
-    checked = _written(rec.validate_records(records), "record-checks")
     base = work_dir(spark, "records")
-    rec.route_records(records, checked, f"{base}/clean", f"{base}/quarantine")
-    return checked
+    rec.route_records(records, f"{base}/clean", f"{base}/quarantine")
+    return rec.validate_records(records)
 
 
 def select_filings_for_year(spark: SparkSession, root: str) -> DataFrame:
@@ -594,11 +593,14 @@ def call_extraction_model(spark: SparkSession, root: str, run_id: str = "run-res
     )
     log_path = work_dir(spark, "reply-log")
     _replies(spark, root).withColumn("request_id", F.lit(None).cast("string")).write.parquet(log_path)
-    return call(todo, _offline_client_factory(), log_path, run_id)
+    return call(_written(todo, "pending-requests"), _offline_client_factory(), log_path, run_id)
 
 
 def extract_features(spark: SparkSession, root: str, year: str = DEFAULT_YEAR) -> DataFrame:
-    """The whole run for the test filings of a year with the offline encoder and client."""
+    """The whole run for the test filings of a year with the offline encoder and client.
+
+    Returns the values; the analysis of every passage consulted is written beside them.
+    """
     from ledgerlens.plans.extraction import extract_features as run
 
     factory, name = _offline_encoder_factory()
@@ -613,4 +615,5 @@ def extract_features(spark: SparkSession, root: str, year: str = DEFAULT_YEAR) -
         work_dir(spark, "extraction-log"),
         run_id="run-extract",
     )
+    _written(out["evidence"], "extraction-evidence")
     return out["values"]

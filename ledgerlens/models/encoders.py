@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 
 # Words of two or more word characters, as the keyword gate tokenizes them.
 _WORD = re.compile(r"\w{2,}")
@@ -60,14 +61,18 @@ class SentenceTransformerEncoder:
         return np.asarray(self._model.encode(list(texts), batch_size=self.batch_size), dtype=np.float32)
 
 
-_WORKER_ENCODERS: dict[int, object] = {}
+_WORKER_ENCODERS: dict[bytes, object] = {}
 
 
 def encode_batches(factory: Callable[[], object], sub_batch: int = 256) -> Callable[[Iterator[pd.Series]], Iterator[pd.Series]]:
-    """Body of an iterator pandas UDF: one encoder per worker, bounded sub-batches."""
+    """Body of an iterator pandas UDF: one encoder per worker process, bounded sub-batches.
+
+    Encoders are kept by their pickled factory in this module, which workers
+    import, so tasks that follow each other in a worker share them.
+    """
+    key = cloudpickle.dumps(factory)
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        key = id(factory)
         if key not in _WORKER_ENCODERS:
             _WORKER_ENCODERS[key] = factory()
         encoder = _WORKER_ENCODERS[key]

@@ -2,14 +2,13 @@
 
 All three use Spark MLlib estimators, so training and scoring run as
 distributed jobs.  Vectors are L2-normalized first, which makes Euclidean
-k-means order passages by cosine.  Vectors with a NaN, a null element, a zero
-length or the wrong width are left out of training and scored as null.
+k-means order passages by cosine.  Vectors with a NaN, a null element or another
+width than most are left out and scored as null; those of zero length stay zero
+in the classifier and are left out of the clusters, which have no place for them.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -23,11 +22,23 @@ from ledgerlens.functions.vectors import norm, safe_cosine
 DEFAULT_SEED = 7
 
 
-def scorable(v: Column, width: int | None = None) -> Column:
-    ok = ~F.exists(v, lambda x: x.isNull() | F.isnan(x)) & (norm(v) > 0)
-    if width is not None:
-        ok = ok & (F.size(v) == width)
-    return ok
+# Cells of the search index, and how many of them a keyword probes.
+CELLS, PROBES = 64, 12
+
+
+def usual_width(vectors: DataFrame) -> int:
+    """The width that most stored vectors have."""
+    row = vectors.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    return row["width"] if row else 0
+
+
+def complete(v: Column, width: int) -> Column:
+    """The vector has the given width and no missing or NaN element."""
+    return F.coalesce((F.size(v) == width) & ~F.exists(v, lambda x: x.isNull() | F.isnan(x)), F.lit(False))
+
+
+def scorable(v: Column, width: int) -> Column:
+    return complete(v, width) & (norm(v) > 0)
 
 
 def unit_features(df: DataFrame, vector_col: str = "vector") -> DataFrame:
@@ -43,8 +54,7 @@ def cluster_passage_vectors(vectors: DataFrame, k: int = 8, max_iter: int = 30,
     Returns ``(assignments, model)``; assignments are ``(rec_id, chunk_key,
     model, cluster, centroid_cosine)`` for every scorable vector.
     """
-    good = unit_features(vectors.filter(scorable(F.col("vector"))))
-    good = good.persist()
+    good = unit_features(vectors.filter(scorable(F.col("vector"), usual_width(vectors)))).persist()
     model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", predictionCol="cluster").fit(good)
     centers = [c.tolist() for c in model.clusterCenters()]
     centre_lit = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centers])
@@ -59,8 +69,8 @@ def ivf_nearest(
     vectors: DataFrame,
     keywords: list,
     k: int = 10,
-    n_cells: int | None = None,
-    n_probe: int | None = None,
+    n_cells: int = CELLS,
+    n_probe: int = PROBES,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Approximate top-``k`` passages per keyword with an inverted-file index.
@@ -69,26 +79,23 @@ def ivf_nearest(
     whose centroids are closest to it, and exact cosines are computed only for
     passages in those cells (an equi-join on the cell id against a broadcast
     probe table of keywords x probes).  ``keywords`` are rows with
-    ``feature``, ``keyword`` and ``vector`` (a settings-sized list).
+    ``feature``, ``keyword`` and ``vector`` (a settings-sized list).  All
+    scorable vectors take part in the fit.  A keyword vector of zero length
+    probes every cell, as all its cosines are 0.
     """
     spark = vectors.sparkSession
-    good = unit_features(vectors.filter(scorable(F.col("vector")))).persist()
-    n = good.count()
-    if n == 0 or not keywords:
+    good = unit_features(vectors.filter(scorable(F.col("vector"), usual_width(vectors)))).persist()
+    if good.isEmpty() or not keywords:
         return spark.createDataFrame([], "feature string, keyword string, rec_id bigint, chunk_key string, cosine double")
-    cells = n_cells or max(4, min(1024, int(math.sqrt(n) / 4)))
-    probes = n_probe or max(2, int(math.ceil(cells / 4)))
-    sample = good.sample(fraction=min(1.0, 200_000 / n), seed=seed)
-    model = KMeans(k=cells, maxIter=20, seed=seed, featuresCol="features", predictionCol="cell").fit(sample)
+    model = KMeans(k=n_cells, maxIter=20, seed=seed, featuresCol="features", predictionCol="cell").fit(good)
     centers = np.array([c for c in model.clusterCenters()])
     probe_rows = []
     for r in keywords:
         q = np.array(r["vector"], dtype=float)
         qn = np.linalg.norm(q)
-        if not np.isfinite(qn) or qn == 0:
-            continue
-        sims = centers @ (q / qn)
-        for cell in np.argsort(-sims)[:probes]:
+        known = len(q) == centers.shape[1] and np.isfinite(qn) and qn > 0
+        cells = np.argsort(-(centers @ (q / qn)))[:n_probe] if known else np.arange(len(centers))
+        for cell in cells:
             probe_rows.append((int(cell), r["feature"], r["keyword"], [float(x) for x in r["vector"]]))
     probe = spark.createDataFrame(probe_rows, "cell int, feature string, keyword string, kvec array<double>")
     assigned = model.transform(good).select("rec_id", "chunk_key", "vector", F.col("cell").cast("int").alias("cell"))
@@ -104,7 +111,7 @@ def keyword_cosine_features(vectors: DataFrame, keyword_rows: list) -> DataFrame
     kvecs = F.array(*[F.array(*[F.lit(float(x)) for x in r["vector"]]) for r in keyword_rows])
     cos = F.transform(kvecs, lambda k: safe_cosine(F.col("vector"), k))
     n = norm(F.col("vector"))
-    unit = F.transform(F.col("vector"), lambda x: x.cast("double") / n)
+    unit = F.transform(F.col("vector"), lambda x: F.when(n > 0, x.cast("double") / n).otherwise(0.0))
     return vectors.withColumn("features", array_to_vector(F.concat(unit, cos)))
 
 
@@ -114,7 +121,7 @@ def train_value_classifier(labelled: DataFrame, keyword_rows: list, seed: int =
     Trains on even ``rec_id`` and reports the area under the ROC curve on odd
     ``rec_id``.  Returns ``(model, auc)``.
     """
-    data = keyword_cosine_features(labelled.filter(scorable(F.col("vector"))), keyword_rows).withColumn(
+    data = keyword_cosine_features(labelled.filter(complete(F.col("vector"), usual_width(labelled))), keyword_rows).withColumn(
         "label", F.col("label").cast("double")
     )
     train = data.filter(F.col("rec_id") % 2 == 0)
@@ -126,9 +133,10 @@ def train_value_classifier(labelled: DataFrame, keyword_rows: list, seed: int =
 
 
 def score_passages(model, vectors: DataFrame, keyword_rows: list) -> DataFrame:
-    """``(rec_id, chunk_key, prob)`` for every vector; unscorable vectors get null."""
-    good = vectors.filter(scorable(F.col("vector")))
-    bad = vectors.filter(~scorable(F.col("vector"))).select("rec_id", "chunk_key", F.lit(None).cast("double").alias("prob"))
+    """``(rec_id, chunk_key, prob)`` for every vector; null for incomplete vectors."""
+    whole = complete(F.col("vector"), model.numFeatures - len(keyword_rows))
+    good = vectors.filter(whole)
+    bad = vectors.filter(~whole).select("rec_id", "chunk_key", F.lit(None).cast("double").alias("prob"))
     scored = model.transform(keyword_cosine_features(good, keyword_rows)).select(
         "rec_id", "chunk_key", vector_to_array("probability")[1].alias("prob")
     )

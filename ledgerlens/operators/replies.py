@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.replies import API_ERROR, OK, PARSE_ERROR, is_failed_call, with_parsed_reply
 from ledgerlens.functions.text import chunk_order, strip_ws
-from ledgerlens.storage import collect_bounded
 
 REQUEST_KEY = ("filename", "chunk_key", "feature")
 LOG_COLUMNS = (
@@ -191,6 +190,6 @@ def model_agreement(spark_models: Sequence[str], parsed: DataFrame) -> DataFrame
     )
 
 
-def chat_models(replies: DataFrame, max_models: int = 1000) -> list[str]:
-    """The distinct chat models in the log: a settings-sized list, size-checked."""
-    return [r["model"] for r in collect_bounded(replies.select("model").distinct(), max_models, "chat models")]
+def chat_models(replies: DataFrame) -> list[str]:
+    """The distinct chat models in the log."""
+    return [r["model"] for r in replies.select("model").distinct().collect()]

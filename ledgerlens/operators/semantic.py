@@ -4,10 +4,9 @@ A candidate's score is its best cosine against the keyword vectors of its
 target, computed in double precision; a zero norm, a missing element or a NaN
 scores 0.  It passes when the score is strictly above the target's threshold.
 
-Keyword vectors are settings-sized (targets x keywords): they are collected
-after a size check and enter the plan as literals, so every cosine is plain
-arithmetic in generated code, in the same stage as the join with the passage
-vectors, and no keyword table is joined or shuffled.
+Keyword vectors are settings (targets x keywords), so they travel with the task,
+and each Arrow batch of passage vectors is scored against all of them at once,
+in the same stage as the join that brought the vectors.
 """
 
 from __future__ import annotations
@@ -15,22 +14,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.vectors import (
-    cosine_to_literal,
-    drop_elements,
-    literal_norm,
-    pair_cosine,
-    safe_cosine,
-    with_elements,
-)
-from ledgerlens.storage import collect_bounded
+from ledgerlens.functions.vectors import cosines
 from ledgerlens.targets import Target, feature_names
 
 DEFAULT_MODEL = "encoder-mini-384"
-MAX_KEYWORD_VECTORS = 100_000
 SWEEP = [round(i * 0.05, 2) for i in range(20)]
 
 
@@ -47,17 +39,16 @@ def keyword_vector_sets(keyword_vectors: DataFrame, targets: Sequence[Target], m
     """Per target its threshold and keyword vectors, collected with a size check.
 
     Every stored keyword vector of the target's name and the model counts;
-    copies of a (feature, keyword) row are dropped.  The table is settings-
-    sized (one row per target keyword) and the collect refuses a larger one.
+    copies of a (feature, keyword) row are dropped.  The table holds settings,
+    one row per target keyword.
     A target with no vector for the model gets none and therefore scores 0.
     """
     names = [t.feature for t in targets]
-    rows = collect_bounded(
+    rows = (
         keyword_vectors.filter((F.col("model") == model) & F.col("feature").isin(*names))
         .dropDuplicates(["feature", "keyword"])
-        .select("feature", "keyword", "vector"),
-        MAX_KEYWORD_VECTORS,
-        "keyword vectors",
+        .select("feature", "keyword", "vector")
+        .collect()
     )
     by_feature: dict[str, list] = {}
     for r in sorted(rows, key=lambda r: (r["feature"], r["keyword"])):
@@ -65,66 +56,49 @@ def keyword_vector_sets(keyword_vectors: DataFrame, targets: Sequence[Target], m
     return [KeywordSet(t.feature, t.threshold, tuple(by_feature.get(t.feature, ()))) for t in targets]
 
 
-def _width(vectors: Sequence[Sequence[float]]) -> int | None:
-    """The common width of the literal vectors, or None if they differ."""
-    widths = {len(v) for v in vectors}
-    return widths.pop() if len(widths) == 1 else None
+def _named_cosines(sets: Sequence[KeywordSet], feature: Column, vector: Column) -> Column:
+    """``array<struct<keyword, cosine>>``: the row's cosine to every keyword vector of its feature."""
+    known = {s.feature: s.vectors for s in sets}
 
+    @F.arrow_udf("array<struct<keyword:string,cosine:double>>")
+    def score(features: pa.Array, vectors: pa.Array) -> pa.Array:
+        out: list[list[dict]] = [[] for _ in range(len(features))]
+        names = np.array(features.to_pylist(), object)
+        for name, keys in known.items():
+            rows = np.flatnonzero(names == name)
+            for i, row in zip(rows.tolist(), cosines(vectors.take(pa.array(rows)), [v for _, v in keys]).tolist(), strict=True):
+                out[i] = [{"keyword": k, "cosine": c} for (k, _), c in zip(keys, row, strict=True)]
+        return pa.array(out, pa.list_(pa.struct([("keyword", pa.string()), ("cosine", pa.float64())])))
 
-def _cosine(vector: str, values: Sequence[float], width: int | None) -> Column:
-    if width is None:
-        return safe_cosine(F.col(vector), F.array(*[F.lit(float(x)) for x in values]))
-    return cosine_to_literal(values)
+    return score(feature, vector)
 
 
-def _with_literal_cosines(df: DataFrame, vector: str, vectors: Sequence[Sequence[float]]):
-    width = _width(vectors)
-    if width is None:
-        return df, (lambda out: out), width
-    return with_elements(df, vector, width), (lambda out: drop_elements(out, width)), width
-
+def cosine_pairs(rows: DataFrame, sets: Sequence[KeywordSet], vector: str = "vector") -> DataFrame:
+    """Each row once for every keyword vector of its ``feature``, with ``keyword`` and ``cosine``."""
+    return rows.select("*", F.inline(_named_cosines(sets, F.col("feature"), F.col(vector))))
 
-def keyword_table(spark, sets: Sequence[KeywordSet]) -> DataFrame:
-    """``(feature, keyword, kvec, knorm)``: one row per keyword vector, settings-sized."""
-    rows = [(s.feature, kw, [float(x) for x in vec], literal_norm(vec)) for s in sets for kw, vec in s.vectors]
-    return spark.createDataFrame(rows, "feature string, keyword string, kvec array<double>, knorm double")
 
+def with_max_score(df: DataFrame, sets: Sequence[KeywordSet], vector: str = "vector") -> DataFrame:
+    """Add ``max_score`` (null where ``vector`` is null) and ``threshold``.
 
-def cosine_pairs(rows: DataFrame, sets: Sequence[KeywordSet], vector: str = "vector") -> DataFrame:
-    """Each row paired with every keyword vector of its ``feature``, with ``cosine``.
-
-    A broadcast equi-join on the target (the keyword table is bounded by the
-    target list) keeps the rows where they are; the cosine is a short
-    straight-line expression over the two arrays, in generated code.
+    The best cosine is computed within the row, so nothing is joined or
+    grouped.  A target without keyword vectors scores 0.
     """
-    width = _width([vec for s in sets for _, vec in s.vectors])
-    joined = rows.join(F.broadcast(keyword_table(rows.sparkSession, sets)), "feature")
-    cos = pair_cosine(F.col(vector), F.col("kvec"), F.col("knorm"), width) if width else safe_cosine(F.col(vector), F.col("kvec"))
-    return joined.withColumn("cosine", cos).drop("kvec", "knorm")
-
+    known = {s.feature: [v for _, v in s.vectors] for s in sets if s.vectors}
 
-def with_max_score(
-    df: DataFrame, sets: Sequence[KeywordSet], keys: Sequence[str] = ("rec_id", "chunk_key"), vector: str = "vector"
-) -> DataFrame:
-    """Add ``threshold`` and ``max_score`` (null where ``vector`` is null).
+    @F.arrow_udf("double")
+    def best(features: pa.Array, vectors: pa.Array) -> pa.Array:
+        out, names = np.zeros(len(features)), np.array(features.to_pylist(), object)
+        for name, keys in known.items():
+            rows = np.flatnonzero(names == name)
+            if len(rows):
+                out[rows] = cosines(vectors.take(pa.array(rows)), keys).max(axis=1)
+        return pa.array(out, mask=np.array(vectors.is_null()))
 
-    ``keys`` and ``feature`` identify a row.  Cosines come from
-    :func:`cosine_pairs`; their maximum per row is an aggregate on the row key,
-    which the rows' partitioning on ``keys`` already satisfies, and it is
-    joined back on the same key.  A target without keyword vectors scores 0.
-    """
-    key = [*keys, "feature"]
-    with_vec = df.filter(F.col(vector).isNotNull()).select(*key, vector)
-    best = cosine_pairs(with_vec, sets, vector).groupBy(*key).agg(F.max("cosine").alias("_best"))
     threshold = F.lit(None).cast("double")
     for s in reversed(list(sets)):
         threshold = F.when(F.col("feature") == F.lit(s.feature), F.lit(float(s.threshold))).otherwise(threshold)
-    return (
-        df.join(best, key, "left")
-        .withColumn("max_score", F.when(F.col(vector).isNotNull(), F.coalesce(F.col("_best"), F.lit(0.0))))
-        .withColumn("threshold", threshold)
-        .drop("_best")
-    )
+    return df.withColumn("max_score", best(F.col("feature"), F.col(vector))).withColumn("threshold", threshold)
 
 
 def current_vectors(passage_vectors: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
@@ -200,39 +174,27 @@ def semantic_gate_agreement(hits: DataFrame, vectors: DataFrame, sets: Sequence[
 
 
 def keyword_vector_rows(keyword_vectors: DataFrame, model: str = DEFAULT_MODEL) -> list:
-    rows = collect_bounded(
+    rows = (
         keyword_vectors.filter(F.col("model") == model).dropDuplicates(["feature", "keyword"]).select(
             "feature", "keyword", "vector"
-        ),
-        MAX_KEYWORD_VECTORS,
-        "keyword vectors",
+        )
+        .collect()
     )
     return sorted(rows, key=lambda r: (r["feature"], r["keyword"]))
 
 
-def keyword_cosines(rows: list, vector: str, width: int | None) -> Column:
-    """``array<struct<feature, keyword, cosine>>``: the row's cosine to every keyword vector."""
-    return F.array(
-        *[
-            F.struct(
-                F.lit(r["feature"]).alias("feature"),
-                F.lit(r["keyword"]).alias("keyword"),
-                _cosine(vector, [float(x) for x in r["vector"]], width).alias("cosine"),
-            )
-            for r in rows
-        ]
-    )
-
-
 def select_keyword_cosines(df: DataFrame, rows: list, keep: Sequence[str], vector: str = "vector") -> DataFrame:
-    """``keep`` columns and one row per keyword: ``feature``, ``keyword``, ``cosine``.
+    """``keep`` columns and one row per keyword: ``feature``, ``keyword``, ``cosine``."""
+    names, keys = [(r["feature"], r["keyword"]) for r in rows], [list(r["vector"]) for r in rows]
 
-    The cosine array is generated and exploded in one projection, so no
-    column holds the whole expression (which would make the optimizer's
-    constraint inference work on it).
-    """
-    prepared, _, width = _with_literal_cosines(df, vector, [r["vector"] for r in rows])
-    return prepared.select(*keep, F.inline(keyword_cosines(rows, vector, width)))
+    @F.arrow_udf("array<struct<feature:string,keyword:string,cosine:double>>")
+    def score(vectors: pa.Array) -> pa.Array:
+        n = len(vectors)
+        columns = [pa.array([name[i] for name in names] * n, pa.string()) for i in (0, 1)]
+        pairs = pa.StructArray.from_arrays([*columns, pa.array(cosines(vectors, keys).ravel())], ["feature", "keyword", "cosine"])
+        return pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * len(names), pa.int32()), pairs)
+
+    return df.select(*keep, F.inline(score(F.col(vector))))
 
 
 def nearest_passages_per_keyword(
@@ -240,8 +202,7 @@ def nearest_passages_per_keyword(
 ) -> DataFrame:
     """Exact top-``k`` stored passages per keyword by cosine; ties by rec_id, chunk_key.
 
-    Each passage row scores itself against the size-checked keyword list in
-    generated code; the ``row_number() <= k`` filter becomes a partial group
+    Each batch of passages is scored against all keywords at once; the ``row_number() <= k`` filter becomes a partial group
     limit before the shuffle, so only ``k`` rows per keyword and task are
     exchanged.
     """

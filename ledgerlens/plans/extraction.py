@@ -4,9 +4,11 @@
   Python worker and fed Arrow batches in bounded sub-batches.
 * Model calls run in ``mapInPandas`` over ``repartition(concurrency)``, which
   caps concurrent calls at ``concurrency`` tasks.  A failed call becomes a log
-  row.  Replies are appended to a Parquet log once, and every later output is
-  derived from that log, so a lazy plan never repeats a paid call; a stopped
-  run resumes by anti-joining requests against logged successes.
+  row.  Replies are appended to a Parquet log after each batch of requests, and
+  every later output is derived from that log, so a lazy plan never repeats a
+  paid call; a run that stops loses one batch at most and resumes by
+  anti-joining requests against logged successes.
+* Both stages import this package on the workers, so it must be on their path.
 """
 
 from __future__ import annotations
@@ -28,25 +30,15 @@ from ledgerlens.sources import manifest as mf
 from ledgerlens.sources import records as rec
 from ledgerlens.targets import Target, keywords_frame
 
+BATCH_SIZE = 2_000
 LOG_SCHEMA = (
     "request_id string, filename string, chunk_key string, feature string, model string, "
     "requested_at timestamp, latency_ms int, raw_reply string, error string"
 )
 
 
-def ship_by_value() -> None:
-    """Pickle the model modules by value so workers need not import this package."""
-    from pyspark import cloudpickle
-
-    from ledgerlens.models import clients, encoders
-
-    for module in (encoders, clients):
-        cloudpickle.register_pickle_by_value(module)
-
-
 def embedding_udf(factory: Callable[[], object]):
     """An ``array<float>`` pandas UDF that encodes a text column."""
-    ship_by_value()
     body = encode_batches(factory)
 
     @pandas_udf("array<float>")
@@ -91,22 +83,32 @@ def call_extraction_model(
     log_path: str,
     run_id: str,
     concurrency: int = 7,
+    batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
-    """Send every request once, append replies and failures to the log, return this run's rows."""
-    ship_by_value()
+    """Send every request once, log replies and failures batch by batch, return this run's rows.
+
+    ``requests`` is read once for each batch of about ``batch_size``, so pass a
+    written table.
+    """
     spark = requests.sparkSession
+    batches = -(-requests.count() // batch_size) or 1
+    for batch in range(batches):
+        part = requests.filter(F.pmod(F.xxhash64("request_id"), F.lit(batches)) == batch)
+        _log_calls(part, client_factory, run_id, concurrency).write.mode("append").parquet(log_path)
+    return spark.read.parquet(log_path).filter(F.col("run_id") == run_id)
+
+
+def _log_calls(requests: DataFrame, client_factory: Callable[[], object], run_id: str, concurrency: int) -> DataFrame:
     calls = (
         requests.select("request_id", "filename", "chunk_key", "feature", "system_text", "user_text")
         .repartition(concurrency)
         .mapInPandas(_call_partition(client_factory), LOG_SCHEMA)
     )
-    logged = calls.select(
+    return calls.select(
         F.xxhash64("request_id", F.lit(run_id), "requested_at").alias("reply_id"),
         F.lit(run_id).alias("run_id"),
         "filename", "chunk_key", "feature", "model", "requested_at", "latency_ms", "raw_reply", "error", "request_id",
     )
-    logged.write.mode("append").parquet(log_path)
-    return spark.read.parquet(log_path).filter(F.col("run_id") == run_id)
 
 
 def pending(requests: DataFrame, log: DataFrame | None) -> DataFrame:
@@ -136,13 +138,17 @@ def extract_features(
     run_id: str,
     split: str = "test",
     concurrency: int = 7,
+    vectors_path: str | None = None,
 ) -> dict[str, DataFrame]:
     """Filings of a year to one value per filing and target, with the evidence.
 
     Stages: manifest -> one record per filename -> long passages -> keyword
-    gate with fallback -> embed each surviving passage once and the keywords
-    once -> semantic gate -> requests -> model calls (resumable) -> parse ->
-    resolve -> value grid.  Returns ``values``, ``evidence`` and ``log``.
+    gate with fallback -> embed the surviving passages that have no stored
+    vector yet, and the keywords -> semantic gate -> requests -> model calls (resumable) -> parse ->
+    resolve -> value grid.  Returns ``values``, ``evidence``, ``log`` and ``requests``.
+
+    Vectors are kept in ``vectors_path`` (default: beside the log), which later
+    runs with the same encoder reuse.
     """
     spark = records.sparkSession
     corpus = manifest_records(records, entries, year, split)
@@ -151,8 +157,12 @@ def extract_features(
     cands = lexical.lexical_candidates(docs, targets, keep=("filename",))
 
     embed = embedding_udf(encoder_factory)
+    vectors_path = vectors_path or f"{log_path}.vectors"
     passages = cands.select("rec_id", "chunk_key", "content").dropDuplicates(["rec_id", "chunk_key"])
-    vectors = passages.select("rec_id", "chunk_key", embed(F.col("content")).alias("vector"))
+    if (known := _read_if_exists(spark, vectors_path)) is not None:
+        passages = passages.join(known.filter(F.col("model") == encoder_name), ["rec_id", "chunk_key"], "left_anti")
+    embed_passages(passages, encoder_factory, encoder_name).write.mode("append").parquet(vectors_path)
+    vectors = semantic.current_vectors(spark.read.parquet(vectors_path), encoder_name)
     kw = keywords_frame(spark, targets).withColumn("vector", embed(F.col("keyword")))
     kw_sets = semantic.keyword_vector_sets(kw.withColumn("model", F.lit("current")), targets, "current")
 

@@ -25,7 +25,7 @@ from ledgerlens.functions.text import chunk_order
 from ledgerlens.operators import chunks as chunk_ops
 from ledgerlens.operators import replies
 from ledgerlens.sources.records import delivery_order
-from ledgerlens.storage import checkpoint_root, collect_bounded
+from ledgerlens.storage import checkpoint_root
 
 DEFAULT_BUCKETS = 64
 MARKER = "_marker"
@@ -64,9 +64,7 @@ def replace_groups(
     """
     checkpoint_root(spark)
     groups = touched.select(*group_cols).distinct()
-    ids = [r["bucket"] for r in collect_bounded(
-        groups.select(bucket_of(F.col(key), buckets).alias("bucket")).distinct(), buckets, "touched buckets"
-    )]
+    ids = [r["bucket"] for r in groups.select(bucket_of(F.col(key), buckets).alias("bucket")).distinct().collect()]
     if not ids:
         return
     stored = spark.read.parquet(path)

@@ -15,9 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.storage import collect_bounded
 
-MAX_ENTRIES = 100_000
 
 
 @dataclass(frozen=True)
@@ -55,7 +53,7 @@ def glob_to_regex(glob: str) -> str:
 
 def parse_manifest(entries: DataFrame, year: str) -> list[ManifestEntry]:
     """Usable entries: stripped, comments and blanks skipped, ``{year}`` filled in."""
-    rows = collect_bounded(entries.select("line_no", "entry"), MAX_ENTRIES, "manifest_entries")
+    rows = entries.select("line_no", "entry").collect()
     out = []
     for r in sorted(rows, key=lambda r: r["line_no"]):
         text = (r["entry"] or "").strip()

@@ -60,9 +60,9 @@ def validate_records(records: DataFrame) -> DataFrame:
     return records.select("rec_id", *[c.alias(n) for n, c in cols.items()])
 
 
-def route_records(records: DataFrame, checked: DataFrame, clean_path: str, quarantine_path: str) -> None:
+def route_records(records: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write valid records to a clean table and invalid ones, with reason, to quarantine."""
-    joined = records.join(checked, "rec_id")
+    joined = records.select("*", *[c.alias(n) for n, c in validity_columns(records).items()])
     joined.filter("valid").drop("valid", "reason").write.mode("overwrite").parquet(clean_path)
     joined.filter("NOT valid").drop("valid").write.mode("overwrite").parquet(quarantine_path)
 

@@ -21,28 +21,20 @@ SPREAD_KEYS = {
     "passage_vectors": ("rec_id", "chunk_key"),
     "model_replies": ("reply_id",),
 }
+SPREAD_SETTING = "spark.ledgerlens.spreadScans"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet``; filters and projections push into the scan.
 
-    A growing table whose scan yields fewer splits than the session has cores
-    (a few large files or row groups, where one task would do all the text or
-    vector work) is hash-spread over the cores by its key.  A large table
-    already scans as many splits and is left alone.
+    Files that hold a whole table in one row group scan as one task.  For such
+    files, set ``spark.ledgerlens.spreadScans`` to a number of partitions, and
+    the growing tables are dealt over them by key.  Unset, tables are read as
+    they lie.
     """
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    keys = SPREAD_KEYS.get(name)
-    if keys:
-        df = spread_small_scan(df, keys)
-    return df
-
-
-def spread_small_scan(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
+    parts = spark.conf.get(SPREAD_SETTING, None)
+    return df.repartition(int(parts), *SPREAD_KEYS[name]) if parts and name in SPREAD_KEYS else df
 
 
 def section_columns(df: DataFrame) -> list[str]:

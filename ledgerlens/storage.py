@@ -1,18 +1,18 @@
-"""Where jobs keep what they materialize, and bounded collection of small tables.
+"""Where jobs keep what they materialize.
 
 Jobs that must cut lineage (reliable checkpoints) or keep a table between
 batches write into the shared folder the cluster names in
 ``spark.checkpoint.dir``.  Only when no folder is configured (a local session,
-as in tests) does :func:`work_dir` pick one of its own.
+as in tests) does :func:`work_dir` pick one of its own; on a cluster it is an
+error, as executors don't see each other's folders.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 _LOCAL_FALLBACK: dict[int, str] = {}
 
@@ -25,6 +25,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rsplit("/", 1)[0]
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         key = id(sc)
         if key not in _LOCAL_FALLBACK:
             _LOCAL_FALLBACK[key] = tempfile.mkdtemp(prefix="ledgerlens-ckpt-")
@@ -46,23 +48,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def ensure_local_dir(path: str) -> str:
-    p = local_path(path)
-    if "://" not in p:
-        os.makedirs(p, exist_ok=True)
-    return path
-
-
-def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a settings-sized table, refusing if it is larger than promised.
-
-    Used only for configuration tables (targets, keyword vectors) whose size
-    does not grow with the corpus.  ``max_rows + 1`` rows are fetched so that an
-    oversized input fails loudly instead of being truncated.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what}: more than {max_rows} rows; refusing to collect it")
-    return rows

@@ -13,9 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.storage import collect_bounded
 
-MAX_TARGETS = 10_000
 DEFAULT_FEATURES = ("REVENUE", "LOSS", "INDUSTRY")
 
 
@@ -33,11 +31,7 @@ def load_targets(target_specs: DataFrame, features: Sequence[str] | None = None)
 
     A requested feature missing from the table is an error, not an empty result.
     """
-    rows = collect_bounded(
-        target_specs.select("feature", "threshold", "keywords", "system_prompt", "user_prompt"),
-        MAX_TARGETS,
-        "target_specs",
-    )
+    rows = target_specs.select("feature", "threshold", "keywords", "system_prompt", "user_prompt").collect()
     by_name = {
         r["feature"]: Target(
             r["feature"], float(r["threshold"]), tuple(r["keywords"] or ()), r["system_prompt"], r["user_prompt"]
@@ -73,7 +67,3 @@ def keywords_frame(spark: SparkSession, targets: Sequence[Target]) -> DataFrame:
     """Distinct ``(feature, keyword)`` pairs; a repeated keyword counts once."""
     rows = sorted({(t.feature, k) for t in targets for k in t.keywords})
     return spark.createDataFrame(rows, "feature string, keyword string")
-
-
-def thresholds_frame(spark: SparkSession, targets: Sequence[Target]) -> DataFrame:
-    return spark.createDataFrame([(t.feature, t.threshold) for t in targets], "feature string, threshold double")

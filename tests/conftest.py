@@ -4,6 +4,9 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+# Python workers import the package under test.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, (os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH"))))
+
 
 @pytest.fixture(scope="session")
 def spark():

@@ -2,12 +2,14 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens import jobs
 from ledgerlens.functions.replies import OK
-from ledgerlens.functions.vectors import cosine_to_literal, drop_elements, pair_cosine, safe_cosine, with_elements
+from ledgerlens.functions.vectors import cosines, safe_cosine
 from ledgerlens.operators.semantic import KeywordSet, cosine_pairs, with_max_score
 
 
@@ -66,27 +68,30 @@ def _odd(spark):
     return spark.createDataFrame(ODD_VECTORS, "id long, vector array<float>")
 
 
-def test_generated_cosines_equal_the_lambda_form(spark):
+def test_batch_cosines_equal_the_lambda_form(spark):
     df = _odd(spark)
     kv = F.array(*[F.lit(x) for x in KEYWORD])
     lam = {r["id"]: r["c"] for r in df.select("id", safe_cosine(F.col("vector"), kv).alias("c")).collect()}
-    lit = {
-        r["id"]: r["c"]
-        for r in drop_elements(with_elements(df, "vector", 3).withColumn("c", cosine_to_literal(KEYWORD)), 3).collect()
-    }
-    norm = math.sqrt(sum(x * x for x in KEYWORD))
-    pair = {
-        r["id"]: r["c"]
-        for r in df.select("id", pair_cosine(F.col("vector"), kv, F.lit(norm), 3).alias("c")).collect()
-    }
-    for i, _ in ODD_VECTORS:
-        if i == 9:
-            continue
-        assert lam[i] == lit[i] == pair[i], i
+    batch = cosines(pa.array([v for _, v in ODD_VECTORS], pa.list_(pa.float32())), [KEYWORD])[:, 0]
+    for (i, _), c in zip(ODD_VECTORS, batch):
+        assert lam[i] == c, i
     assert lam[1] == pytest.approx(1.0) and lam[2] == pytest.approx(-1.0)
     assert [lam[i] for i in (3, 4, 5, 6, 7)] == [0.0] * 5
 
 
+def test_scores_of_wide_vectors_equal_numpy(spark, capsys):
+    chance = np.random.default_rng(1)
+    vectors, keys = chance.normal(size=(50, 384)), chance.normal(size=(7, 384))
+    rows = [(i, "T", [float(x) for x in v]) for i, v in enumerate(vectors)]
+    df = spark.createDataFrame(rows, "rec_id long, feature string, vector array<double>")
+    scored = with_max_score(df, [KeywordSet("T", 0.5, tuple((str(i), tuple(k)) for i, k in enumerate(keys)))])
+    scored.explain()
+    assert "Join" not in capsys.readouterr().out
+    unit = lambda m: m / np.linalg.norm(m, axis=1, keepdims=True)
+    best = (unit(vectors) @ unit(keys).T).max(axis=1)
+    assert np.allclose([r.max_score for r in scored.orderBy("rec_id").collect()], best)
+
+
 def test_max_score_takes_the_best_keyword_and_keeps_missing_vectors(spark):
     df = _odd(spark).select(
         F.col("id").alias("rec_id"), F.lit("k").alias("chunk_key"), F.lit("T").alias("feature"), "vector"

@@ -35,6 +35,12 @@ def test_reply_statuses(spark):
         ('{"revenue value": "x"} thanks', None, "parse_error", None, None),
         ('```json\n{"revenue value": "x"}\n```', None, "parse_error", None, None),
         ("", None, "parse_error", None, None),
+        ('{"revenue analysis":"a","revenue value":"5"},1]', None, "parse_error", None, None),
+        ('{"revenue value":"5"},"end":0}', None, "parse_error", None, None),
+        ('{"revenue value":"5"} {"revenue value":"6"}', None, "parse_error", None, None),
+        ('{"revenue value": 15983000000.50}', None, "ok", "No analysis found", "15983000000.50"),
+        ('{"revenue value": 1e3, "revenue analysis": "a"}', None, "ok", "a", "1e3"),
+        ('{"revenue value": 5.0, "revenue value": "5"}', None, "ok", "No analysis found", "5"),
         ("[1]", None, "api_error", "API error: not an object", "API error"),
         ("null", None, "api_error", "API error: not an object", "API error"),
         (None, "timeout", "api_error", "API error: timeout", "API error"),
