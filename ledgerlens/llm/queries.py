@@ -97,11 +97,15 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     The edited version ends with the beginning of the next document instead of its own second half.
     """
     docs = _read(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    printed = docs.withColumn("fingerprint", fingerprints.fingerprint("text"))
     half = F.floor(F.length("text") / 2).cast("int")
-    pairs = key_order.with_next(printed, "doc_id", {"text": "next_text", "fingerprint": "next_fingerprint"})
+    pairs = key_order.with_next(docs, "doc_id", {"text": "next_text"})
     edited = F.concat(F.col("text").substr(F.lit(1), F.length("text") - half), F.col("next_text").substr(F.lit(1), half))
-    pairs = pairs.withColumn("edited", edited).withColumn("edited_fingerprint", fingerprints.fingerprint("edited"))
+    pairs = pairs.withColumn("edited", edited).select(
+        "doc_id", "text", "edited",
+        fingerprints.fingerprint("text").alias("fingerprint"),
+        fingerprints.fingerprint("edited").alias("edited_fingerprint"),
+        fingerprints.fingerprint("next_text").alias("next_fingerprint"),
+    )
     return pairs.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         "fingerprint", "edited_fingerprint",
