@@ -3,13 +3,16 @@
 Each distinct shingle set gets two small collections of hash pairs.  Every pair
 from the first collection combined with every pair from the second is a table
 key, so 49 tables of four hashes need only 28 MinHash values.  Sets that share
-a key are candidates; size and sketch drop the hopeless ones, and a link counts
-only if the whole sets are similar enough.
+a key are candidates; bounds that never drop a link spare the hopeless ones, and
+a link counts only if the whole sets are similar enough.
 
 Large groups never meet in one task and don't become all pairs: equal sets are
 one node, and in each round a few leaders per key are compared with the others
 of the key that aren't yet in the same component.  The number of leaders grows
 by round, until all nodes that share a key are in one component or compared.
+A shingle that no other candidate has can't be shared, so the count of the
+others bounds every overlap.  That spares most comparisons within large families
+of copies that were each edited a little too much, and loses no link.
 
 A null or blank text has no shingles and no links.  A row without an id stays
 by itself and is kept.  Rows that repeat an id share its component.
@@ -67,13 +70,12 @@ SKETCH = (
     .add("set_b", T.LongType())
     .add("sides_a", T.ArrayType(T.LongType()))
     .add("sides_b", T.ArrayType(T.LongType()))
-    .add("sketch", T.BinaryType())
 )
 
 
 @F.arrow_udf(SKETCH)
 def sketch_of(texts: pa.Array) -> pa.Array:
-    """Size of the shingle set, a 128-bit digest of it, the two collections of hash pairs, and the MinHash values."""
+    """Size of the shingle set, a 128-bit digest of it, and the two collections of hash pairs."""
     codes, begins = shingle_sets(texts)
     sizes = np.diff(begins)
     some = np.flatnonzero(sizes)
@@ -94,25 +96,49 @@ def sketch_of(texts: pa.Array) -> pa.Array:
             pa.array(digest[0].view(np.int64)),
             pa.array(digest[1].view(np.int64)),
             *(pa.ListArray.from_arrays(steps, pa.array(np.ascontiguousarray(sides[:, i]).ravel())) for i in (0, 1)),
-            pa.array([row.tobytes() for row in minima], pa.binary()),
         ],
-        ["n_shingles", "set_a", "set_b", "sides_a", "sides_b", "sketch"],
+        ["n_shingles", "set_a", "set_b", "sides_a", "sides_b"],
     )
 
 
-@F.arrow_udf(T.BinaryType())
+SET = T.StructType().add("size", T.LongType()).add("folded", T.BinaryType()).add("codes", T.BinaryType())
+
+
+@F.arrow_udf(SET)
 def set_of(texts: pa.Array) -> pa.Array:
-    """The whole shingle set as sorted 64-bit codes."""
+    """The whole shingle set: its size, a folded form of about a byte for each code, and all codes sorted.
+
+    The folded form has a power of two of cells, each the sum of a byte of every
+    code dealt to it.  A code that only one of two sets has changes one cell at
+    most, so sets differ in at least as many codes as cells.
+    """
     codes, begins = shingle_sets(texts)
-    data = codes.tobytes()
-    return pa.array([data[8 * a : 8 * b] for a, b in zip(begins[:-1].tolist(), begins[1:].tolist())], pa.binary())
+    sizes = np.diff(begins)
+    widths = np.array([1 << int(n - 1).bit_length() if n else 0 for n in sizes], np.int64)
+    offsets = np.concatenate([[0], np.cumsum(widths)])
+    cells = (codes & np.repeat(np.maximum(widths, 1) - 1, sizes).astype(np.uint64)).astype(np.int64) + np.repeat(offsets[:-1], sizes)
+    sums = np.bincount(cells, (codes >> np.uint64(32)) & np.uint64(255), int(offsets[-1])).astype(np.int64)
+    data, folded = codes.tobytes(), sums.astype(np.uint8).tobytes()
+    return pa.StructArray.from_arrays(
+        [
+            pa.array(sizes, pa.int64()),
+            pa.array([folded[a:b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())], pa.binary()),
+            pa.array([data[8 * a : 8 * b] for a, b in zip(begins[:-1].tolist(), begins[1:].tolist())], pa.binary()),
+        ],
+        ["size", "folded", "codes"],
+    )
 
 
-@F.arrow_udf(T.IntegerType())
-def sketch_matches(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Number of equal MinHash values of two sketches."""
-    left, right = (np.frombuffer(b"".join(x.to_pylist()), np.uint32).reshape(-1, HASHES) for x in (a, b))
-    return pa.array((left == right).sum(axis=1), pa.int32())
+@F.arrow_udf(T.LongType())
+def least_difference(a: pa.Array, b: pa.Array) -> pa.Array:
+    """A number of codes in which two folded sets differ at least."""
+    out = []
+    for x, y in zip(a, b, strict=True):
+        x, y = np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8)
+        width = min(len(x), len(y))
+        x, y = (v if len(v) == width else v.reshape(-1, width).sum(axis=0, dtype=np.uint8) for v in (x, y))
+        out.append(int(np.count_nonzero(x != y)))
+    return pa.array(out, pa.int64())
 
 
 @F.arrow_udf(T.LongType())
@@ -125,17 +151,38 @@ def shared_codes(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.int64())
 
 
-def similar_pairs(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def short_codes(codes: pa.Array) -> pa.Array:
+    """The upper half of each code of a set."""
+    ends = np.cumsum([0] + [len(x.as_buffer()) // 8 for x in codes])
+    halves = np.frombuffer(b"".join(codes.to_pylist()), np.int32)[1::2]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(halves))
+
+
+def common_shingles(sets: DataFrame) -> DataFrame:
+    """Per node at least as many shingles as any of its sets can share with another node.
+
+    Counts codes that occur at other nodes too.  Halved codes that collide, and
+    nodes with several sets, only raise the count.
+    """
+    codes = sets.select("node", F.explode(short_codes("codes")).alias("code"))
+    places = codes.groupBy("code").agg(F.min("node").alias("node"), F.max("node").alias("last"), F.count("*").alias("own"))
+    own = places.where("node = last").groupBy("node").agg(F.sum("own").alias("own"))
+    sizes = sets.groupBy("node").agg(F.sum("size").alias("size"))
+    return sizes.join(own, "node", "left").select("node", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole sets share at least ``percent`` of their union."""
-    least = int(HASHES * percent / 100 - 5.5 * (HASHES * percent * (100 - percent) / 1e4) ** 0.5)
     for side in "ab":
-        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("size").alias(f"n_{side}"), F.col("folded").alias(f"folded_{side}")), side)
     pairs = pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    pairs = pairs.where(sketch_matches("sketch_a", "sketch_b") >= least).drop("sketch_a", "sketch_b")
+    pairs = pairs.where((100 + percent) * least_difference("folded_a", "folded_b") <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+    pairs = pairs.select("a", "b")
     for side in "ab":
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("codes").alias(f"codes_{side}")), side)
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("size").alias(f"n_{side}"), F.col("codes").alias(f"codes_{side}")), side)
     pairs = pairs.withColumn("both", shared_codes("codes_a", "codes_b"))
-    return pairs.where(100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b")
+    return pairs.where(100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b").distinct()
 
 
 def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -145,7 +192,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
     nodes = stored(
         sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy(*digest)
-        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("sides_a", "sides_b", "sketch"))),
+        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("sides_a", "sides_b"))),
         "shingle-nodes",
     )
     # One id may stand on several texts; then it is one node for each set, and they share a component.
@@ -158,25 +205,28 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
     live = stored(keys.join(shared, "key").withColumn("component", F.col("node")), "shared-keys")
     wanted = live.select(F.col("node").alias("doc_id")).distinct()
     sets = stored(
-        docs.select("doc_id", "text").join(wanted, "doc_id").select(F.col("doc_id").alias("node"), set_of("text").alias("codes")),
+        docs.select("doc_id", "text").join(wanted, "doc_id").select(F.col("doc_id").alias("node"), set_of("text").alias("s")).select("node", "s.*"),
         "shingle-sets",
     )
+    bounds = nodes.groupBy("node").agg(F.min("n_shingles").alias("size")).join(common_shingles(sets), "node")
+    live = stored(live.join(bounds.where(100 * F.col("common") >= percent * F.col("size")), "node"), "bounded-keys")
     links = None
     leaders_per_key = 1
     roots = None
     while not live.isEmpty():
         slot = F.pmod(F.xxhash64("node", F.lit(leaders_per_key)), F.lit(leaders_per_key))
         leaders = live.groupBy("key", slot.alias("slot")).agg(
-            F.min(F.struct((-F.col("copies")).alias("c"), F.xxhash64("node").alias("h"), "node", "component")).alias("l")
-        ).select("key", F.col("l.node").alias("leader"), F.col("l.component").alias("leads"))
+            F.min(F.struct((-F.col("copies")).alias("c"), F.xxhash64("node").alias("h"), "node", "component", "size", "common")).alias("l")
+        ).select("key", F.col("l.node").alias("leader"), F.col("l.component").alias("leads"), F.col("l.size").alias("lead_size"), F.col("l.common").alias("lead_common"))
         leaders = stored(leaders, "leaders")
         pairs = (
             live.join(leaders, "key")
             .where("component != leads")
+            .where((100 + percent) * F.least("common", "lead_common") >= percent * (F.col("size") + F.col("lead_size")))
             .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
             .distinct()
         )
-        found = stored(similar_pairs(pairs, nodes, sets, percent), "near-duplicate-links")
+        found = stored(similar_pairs(pairs, sets, percent), "near-duplicate-links")
         links = found if links is None else links.unionByName(found)
         rest = live.join(leaders.select("key", F.col("leader").alias("node")), ["key", "node"], "left_anti")
         if not found.isEmpty():
