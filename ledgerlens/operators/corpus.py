@@ -127,27 +127,25 @@ def _line_count(col: F.Column) -> F.Column:
 
 
 def changed_sections(records: DataFrame) -> DataFrame:
-    """Per re-delivery, the sections that changed against the delivery before it."""
-    cols = section_columns(records)
+    """Per re-delivery, the sections that changed against the delivery before it.
+
+    Only a digest and the line count of each section are sorted, not its text.
+    """
     w = Window.partitionBy("filename").orderBy("ingested_at", "rec_id")
-    named = records.filter(F.col("filename").isNotNull()).select("rec_id", "filename", "ingested_at", *cols)
+    facts = F.array(*[
+        F.struct(F.lit(c).alias("section"), F.sha2(F.col(c), 256).alias("digest"), _line_count(F.col(c)).cast("int").alias("lines"))
+        for c in section_columns(records)
+    ])
+    named = records.filter(F.col("filename").isNotNull()).select("rec_id", "filename", "ingested_at", facts.alias("after"))
     with_prev = named.select(
-        "rec_id", "filename", F.lag("rec_id").over(w).alias("prev_rec_id"),
-        *[F.col(c) for c in cols], *[F.lag(c).over(w).alias(f"_p_{c}") for c in cols],
+        "rec_id", "filename", "after", F.lag("rec_id").over(w).alias("prev_rec_id"), F.lag("after").over(w).alias("before")
     ).filter(F.col("prev_rec_id").isNotNull())
-    pairs = F.array(
-        *[F.struct(F.lit(c).alias("section"), F.col(f"_p_{c}").alias("before"), F.col(c).alias("after")) for c in cols]
-    )
-    diffs = with_prev.select("rec_id", "filename", "prev_rec_id", F.inline(pairs)).filter(
-        ~F.col("before").eqNullSafe(F.col("after"))
-    )
-    empty_before = F.coalesce(F.col("before"), F.lit("")) == ""
-    empty_after = F.coalesce(F.col("after"), F.lit("")) == ""
-    change = F.when(empty_before & ~empty_after, "added").when(~empty_before & empty_after, "removed").otherwise("edited")
-    return diffs.select(
-        "rec_id", "section", "filename", "prev_rec_id", change.alias("change"),
-        _line_count(F.col("before")).cast("int").alias("lines_before"),
-        _line_count(F.col("after")).cast("int").alias("lines_after"),
+    both = with_prev.select("rec_id", "filename", "prev_rec_id", F.explode(F.arrays_zip("before", "after")).alias("s"))
+    before, after = F.col("s.before"), F.col("s.after")
+    change = F.when((before.lines == 0) & (after.lines > 0), "added").when((before.lines > 0) & (after.lines == 0), "removed").otherwise("edited")
+    return both.filter(~before.digest.eqNullSafe(after.digest)).select(
+        "rec_id", after.section.alias("section"), "filename", "prev_rec_id", change.alias("change"),
+        before.lines.alias("lines_before"), after.lines.alias("lines_after"),
     )
 
 
