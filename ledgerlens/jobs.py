@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.replies import OK
-from ledgerlens.operators import audit, chunks, corpus, lexical, replies, semantic, values, vectors
+from ledgerlens.operators import audit, chunks, corpus, history, lexical, replies, semantic, values, vectors
 from ledgerlens.plans import requests as req
 from ledgerlens.sources import manifest as mf
 from ledgerlens.sources import records as rec
@@ -436,6 +436,34 @@ def orphan_replies(spark: SparkSession, root: str) -> DataFrame:
     return corpus.orphan_replies(_replies(spark, root), latest, long_current)
 
 
+def stale_replies(spark: SparkSession, root: str) -> DataFrame:
+    """Current replies on text that a later delivery of the filing rewrote."""
+    records = _records(spark, root)
+    superseded = _written(history.superseded_deliveries(records), "superseded-deliveries")
+    wanted = superseded.select(F.explode(F.array("read_rec_id", "rec_id")).alias("rec_id")).distinct()
+    passages = _written(chunks.chunk_documents(records.join(wanted, "rec_id", "left_semi")), "redelivered-passages")
+    return history.stale_replies(_parsed(spark, root), superseded, passages)
+
+
+# ----------------------------------------------------------------- values over runs and years
+
+def value_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each final value and the runs between which it stood; written as the history table."""
+    return _written(history.value_history(_parsed(spark, root)), "value-history")
+
+
+def company_year_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Extracted facts per company and fiscal year; written as the panel table."""
+    return _written(history.company_year_panel(_records(spark, root), _resolved(spark, root)), "company-year-panel")
+
+
+def request_cost_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Prompt characters sent and cut off per run and model, and for the requests still to be made."""
+    records = _records(spark, root)
+    pending = resume_pending_requests(spark, root)
+    return req.request_cost_estimate(_replies(spark, root), pending, rec.latest_delivery(records), chunks.long_chunks(records), _targets(spark, root))
+
+
 # ----------------------------------------------------------------- vector audits and tuning
 
 def embedding_backlog(spark: SparkSession, root: str, model: str = semantic.DEFAULT_MODEL) -> DataFrame:

@@ -118,12 +118,16 @@ def normalize_money_values(resolved: DataFrame, features: Sequence[str] = ("REVE
     )
 
 
+def industry_label(value: F.Column) -> F.Column:
+    """An industry with case and spacing folded, without a trailing ``industry``."""
+    return F.regexp_replace(F.lower(fold_ws(value)), r" industry$", "")
+
+
 def industry_label_counts(resolved: DataFrame, feature: str = "INDUSTRY") -> DataFrame:
     """Filings per industry label after folding case, spacing and a trailing ``industry``."""
-    label = F.regexp_replace(F.lower(fold_ws(F.col("feature_value"))), r" industry$", "")
     return (
         resolved.filter(F.col("feature") == feature)
-        .withColumn("label", label)
+        .withColumn("label", industry_label(F.col("feature_value")))
         .groupBy("label")
         .agg(F.count_distinct("filename").alias("n_filings"), F.count_distinct("feature_value").alias("n_spellings"))
     )

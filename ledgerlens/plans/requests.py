@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.replies import is_failed_call
-from ledgerlens.functions.text import truncate_chars
+from ledgerlens.functions.ranking import join_key_facts
+from ledgerlens.functions.text import PROMPT_CHARS, truncate_chars
 from ledgerlens.targets import Target
 
 DEFAULT_MODEL_SETTINGS = "model=gpt-5;max_completion_tokens=3000;reasoning_effort=medium"
@@ -76,3 +77,33 @@ def resume_pending_requests(requests: DataFrame, replies: DataFrame) -> DataFram
         .filter(F.coalesce(F.col("done"), F.lit(0)) == 0)
         .select("rec_id", "filename", "chunk_key", "feature", F.coalesce(F.col("attempts"), F.lit(0)).cast("long").alias("attempts"))
     )
+
+
+def request_cost_estimate(replies: DataFrame, pending: DataFrame, latest: DataFrame, passages: DataFrame, targets: Sequence[Target]) -> DataFrame:
+    """Prompt characters sent and cut off per run and model; ``pending`` requests count as run ``next``.
+
+    ``latest`` is ``(filename, rec_id)`` of current records and ``passages`` the
+    long passages.  Prompts aren't built: their lengths follow from the
+    templates and the passage lengths, so no text is shuffled.
+    """
+    templates = []
+    for t in targets:
+        system = t.system_prompt.replace("{year}", "0000")
+        user = t.user_prompt.replace("{feature}", t.feature).replace("{year}", "0000")
+        templates.append((t.feature, len(system) + len(user.replace("{content}", "")), user.count("{content}")))
+    prompts = replies.sparkSession.createDataFrame(templates, "feature string, fixed_chars long, n_content long")
+    logged = replies.dropDuplicates(["reply_id"]).select("run_id", "model", "filename", "chunk_key", "feature")
+    logged = join_key_facts(logged, latest, "filename", ["chunk_key"]).select("run_id", "model", "rec_id", "chunk_key", "feature")
+    planned = pending.select(F.lit("next").alias("run_id"), F.lit("any").alias("model"), "rec_id", "chunk_key", "feature")
+    lengths = passages.select("rec_id", "chunk_key", F.length("content").cast("long").alias("chars"))
+    calls = logged.unionByName(planned).join(lengths, ["rec_id", "chunk_key"], "left").join(F.broadcast(prompts), "feature", "left")
+    known = F.col("chars").isNotNull() & F.col("fixed_chars").isNotNull()
+    cut = F.greatest(F.col("chars") - PROMPT_CHARS, F.lit(0))
+    total = lambda value: F.coalesce(F.sum(F.when(known, value)), F.lit(0)).cast("long")
+    return calls.groupBy("run_id", "model").agg(
+        F.count("*").alias("n_calls"),
+        F.count_if(~known).alias("n_unknown"),
+        total(F.col("fixed_chars") + F.col("n_content") * (F.col("chars") - cut)).alias("sent_chars"),
+        F.count_if(known & (cut > 0)).alias("n_truncated"),
+        total(cut).alias("cut_chars"),
+    )
