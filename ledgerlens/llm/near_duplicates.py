@@ -215,8 +215,9 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
     roots = None
     while not live.isEmpty():
         slot = F.pmod(F.xxhash64("node", F.lit(leaders_per_key)), F.lit(leaders_per_key))
+        edited = 1 - F.col("common") / F.col("size")  # the least edited set of a family links with the most others
         leaders = live.groupBy("key", slot.alias("slot")).agg(
-            F.min(F.struct((-F.col("copies")).alias("c"), F.xxhash64("node").alias("h"), "node", "component", "size", "common")).alias("l")
+            F.min(F.struct(edited.alias("e"), (-F.col("copies")).alias("c"), F.xxhash64("node").alias("h"), "node", "component", "size", "common")).alias("l")
         ).select("key", F.col("l.node").alias("leader"), F.col("l.component").alias("leads"), F.col("l.size").alias("lead_size"), F.col("l.common").alias("lead_common"))
         leaders = stored(leaders, "leaders")
         pairs = (
