@@ -22,9 +22,12 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.labelled import frequent_codes, platt_scale, positions, training_features
 from ledgerlens.llm.terms import KnownCodes, ngram_codes
+from ledgerlens.llm.words import slices
 
 TRAINING_ROWS = 8_000
 KEEP_FROM = 0.3
+#: Text whose n-grams are held at a time; a longer text is still scored whole.
+SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -105,6 +108,7 @@ def quality_score(model: QualityModel, text: Column) -> Column:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = KnownCodes(model.codes)
         for texts in batches:
-            yield pa.array(model.scores(texts, known))
+            parts = [model.scores(texts[s.start : s.stop], known) for s in slices(texts, SLICE_BYTES)]
+            yield pa.array(np.concatenate([np.zeros(0), *parts]))
 
     return score(text)
