@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from ledgerlens.llm import decontamination, near_duplicates, personal_data, pieces, quality
 from ledgerlens.llm.stages import stored
 
+SIMILAR_FROM_PERCENT = 80
+
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
@@ -36,8 +38,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates.near_duplicate_components(docs)
+    """Keep the document with the smallest id of each group whose shingle sets share 80% or more."""
+    groups = near_duplicates.near_duplicate_components(docs, SIMILAR_FROM_PERCENT)
     dropped = groups.where("NOT kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 

@@ -2,6 +2,7 @@
 
 import random
 
+import corpus_pipeline
 from ledgerlens.llm.near_duplicates import near_duplicate_components
 
 
@@ -56,3 +57,11 @@ def test_odd_rows(spark, odd_docs, no_docs):
     assert near_duplicate_components(no_docs).count() == 0
     unnamed = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (3, "a b c")], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.kept) for r in near_duplicate_components(unnamed).collect()) == [(0, True), (0, True), (3, True)]
+
+
+def test_pipeline_drops_copies_from_80_percent(spark):
+    words = ["w%d" % i for i in range(204)]  # 200 shingles
+    for edits, kept in ((4, {1}), (5, {1, 2})):  # 180 of 220 shingles shared, then 175 of 225
+        copy = ["new%d" % i if i % 40 == 20 and i < 40 * edits else w for i, w in enumerate(words)]
+        docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy))], "doc_id long, text string")
+        assert {r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()} == kept
