@@ -200,25 +200,23 @@ def write_values_csv(spark: SparkSession, root: str) -> DataFrame:
 
 def write_analysis_report(spark: SparkSession, root: str) -> DataFrame:
     """The analysis text report, written and returned line by line."""
-    from ledgerlens.sinks.reports import analysis_report_lines, read_report_lines, write_report
+    from ledgerlens.sinks.reports import analysis_report_lines, write_report
 
     parsed = _parsed(spark, root)
     evidence = replies.collect_evidence(parsed)
     counts = values.count_processed_chunks(_grid(spark, root), evidence)
     lines = analysis_report_lines(counts, evidence, DEFAULT_FEATURES)
     path = work_dir(spark, "analysis-report") + "/feature_analysis.txt"
-    write_report(lines, path)
-    return read_report_lines(spark, path)
+    return write_report(lines, path)
 
 
 def write_values_report(spark: SparkSession, root: str) -> DataFrame:
     """The final-values text report, written and returned line by line."""
-    from ledgerlens.sinks.reports import read_report_lines, values_report_lines, write_report
+    from ledgerlens.sinks.reports import values_report_lines, write_report
 
     lines = values_report_lines(_grid(spark, root), DEFAULT_FEATURES)
     path = work_dir(spark, "values-report") + "/feature_values.txt"
-    write_report(lines, path)
-    return read_report_lines(spark, path)
+    return write_report(lines, path)
 
 
 def funnel_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -61,22 +61,10 @@ def write_lines(lines: DataFrame, order: list[Column], path: str, line_sep: str
                 break
             stream = fs.open(part)
             try:
-                jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, min(n, keep), False)
+                jvm.org.apache.commons.io.IOUtils.copyLarge(stream, out, 0, min(n, keep))
             finally:
                 stream.close()
             keep -= n
     finally:
         out.close()
     fs.delete(staging_path, True)
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A text file split on ``\\n`` as ``(line_no, text)``, ``line_no`` from 1.
-
-    The file is read whole per task (``wholetext``) so that the numbering does
-    not depend on how the file is split; reports are written as one file.
-    """
-    whole = spark.read.text(path, wholetext=True)
-    return whole.select(F.posexplode(F.split(F.col("value"), "\n", -1)).alias("i", "text")).select(
-        (F.col("i") + 1).cast("long").alias("line_no"), "text"
-    )

@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.ranking import global_rank
 from ledgerlens.functions.text import chunk_order
-from ledgerlens.sinks.files import read_lines, write_lines
+from ledgerlens.sinks.files import write_lines
 
 BAR = "=" * 60
 _KEYS = "block int, rank int, filename string, kind int, ord struct<odd:boolean,section_no:bigint,suffix:string,line_no:bigint,key:string>, text string"
@@ -76,10 +77,15 @@ def values_report_lines(grid: DataFrame, features: Sequence[str]) -> DataFrame:
     return head.unionByName(per_target).unionByName(sentences)
 
 
-def write_report(lines: DataFrame, path: str) -> None:
-    """One UTF-8 text file, lines joined by ``\\n``, with no final line break."""
-    write_lines(lines, _order(), path, line_sep="\n", final_sep=False)
+def write_report(lines: DataFrame, path: str) -> DataFrame:
+    """Write one UTF-8 text file, lines joined by ``\\n``, with no final line break.
 
-
-def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
-    return read_lines(spark, path)
+    Returns the file's lines as ``(line_no, text)``, ``line_no`` from 1.  Texts
+    are split at their line breaks and numbered before they are written, so the
+    single file is never read back.
+    """
+    texts = F.split(F.coalesce(F.col("text"), F.lit("")), "\n", -1)
+    split = lines.select("block", "rank", "filename", "kind", "ord", F.posexplode(texts).alias("part", "text"))
+    numbered = global_rank(split, [*_order(), F.col("part")], "line_no").select("line_no", "text")
+    write_lines(numbered, [F.col("line_no")], path, line_sep="\n", final_sep=False)
+    return numbered
