@@ -190,12 +190,11 @@ def pivot_values_wide(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_values_csv(spark: SparkSession, root: str) -> DataFrame:
-    """The long values CSV, written and read back as strings."""
-    from ledgerlens.sinks.csv import read_csv_strings, write_values_csv as write
+    """The long values CSV, written and returned as strings."""
+    from ledgerlens.sinks.csv import write_values_csv as write
 
     path = work_dir(spark, "values-csv") + "/values.csv"
-    write(_grid(spark, root), DEFAULT_FEATURES, path)
-    return read_csv_strings(spark, path)
+    return write(_written(_grid(spark, root), "values-grid"), DEFAULT_FEATURES, path)
 
 
 def write_analysis_report(spark: SparkSession, root: str) -> DataFrame:

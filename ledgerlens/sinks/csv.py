@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.sinks.files import write_lines
@@ -42,8 +42,12 @@ def write_csv(df: DataFrame, path: str, order: list[Column] | None = None) -> No
     write_lines(lines, [F.col("part"), *keys], path, line_sep=CRLF, final_sep=True)
 
 
-def write_values_csv(grid: DataFrame, features: Sequence[str], path: str) -> None:
-    """The long values file: ``Feature,Filename,Year,Feature_Value``, targets in requested order."""
+def write_values_csv(grid: DataFrame, features: Sequence[str], path: str) -> DataFrame:
+    """The long values file: ``Feature,Filename,Year,Feature_Value``, targets in requested order.
+
+    Returns its records as strings, missing values as ``""``.  They come from
+    ``grid``, which can be read in parallel, and not from the single file.
+    """
     rank = F.array_position(F.array(*[F.lit(f) for f in features]), F.col("feature"))
     rows = grid.select(
         F.col("feature").alias("Feature"),
@@ -61,19 +65,5 @@ def write_values_csv(grid: DataFrame, features: Sequence[str], path: str) -> Non
         csv_line([F.col("Feature"), F.col("Filename"), F.col("Year"), F.col("Feature_Value")]).alias("text"),
     )
     write_lines(header.unionByName(body), [F.col("part"), F.col("_rank"), F.col("Filename")], path, line_sep=CRLF, final_sep=True)
-
-
-def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """Read such a file back, every field a string and empty fields as ``""``."""
-    df = spark.read.options(
-        header=True,
-        multiLine=True,
-        quote='"',
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        inferSchema=False,
-        nullValue="\u0000",
-        emptyValue="",
-    ).csv(path)
-    return df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
+    names = ["Feature", "Filename", "Year", "Feature_Value"]
+    return rows.orderBy("_rank", "Filename").select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in names])

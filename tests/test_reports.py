@@ -1,8 +1,11 @@
-"""The text reports: the returned lines are those of the written file, and no single task holds them all."""
+"""Written files: the returned rows are those of the file, and no single task holds them all."""
+
+import csv
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.sinks.csv import write_values_csv
 from ledgerlens.sinks.reports import BAR, analysis_report_lines, write_report
 
 
@@ -34,3 +37,18 @@ def test_analysis_report_lines(spark, many_partitions, tmp_path):
     assert path.read_bytes().decode() == "\n".join(expected)
     assert [tuple(r) for r in got.orderBy("line_no").collect()] == list(enumerate(expected, 1))
     assert got.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_values_csv_records(spark, many_partitions, tmp_path):
+    # Invented values with everything that needs quotes.
+    odd = ["1,5", 'a "b"', "two\r\nlines", " spaced ", "", None]
+    grid = spark.createDataFrame(
+        [("%d_2018.htm" % i, f, "2018", odd[i % 6]) for i in range(30) for f in ("LOSS", "REVENUE")],
+        "filename string, feature string, year string, feature_value string",
+    )
+    path = tmp_path / "values.csv"
+    got = write_values_csv(grid, ["REVENUE", "LOSS"], str(path))
+    with open(path, newline="", encoding="utf-8") as file:
+        header, *records = csv.reader(file)
+    assert got.columns == header and [list(r) for r in got.collect()] == records and len(records) == 60
+    assert got.select(F.spark_partition_id()).distinct().count() > 1
