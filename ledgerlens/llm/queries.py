@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontamination, fingerprints, key_order, near_duplicates, personal_data, pieces, quality, sharding, token_files, toxicity, url_filter
+from ledgerlens.llm import collocations, decontamination, fingerprints, key_order, near_duplicates, personal_data, pieces, quality, resampling, sharding, token_files, toxicity, url_filter, vector_search
 from ledgerlens.llm.labelled import fold
 from ledgerlens.storage import work_dir
 
@@ -119,3 +119,18 @@ def document_token_ids(spark: SparkSession, root: str, tokenizer_file: str | Non
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     folder = token_files.write_token_files(_read(spark, root, "documents"), path, work_dir(spark, "token-ids"))
     return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words stand together far more often than by chance."""
+    return collocations.collocations(_read(spark, root, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors, by exact inner product, of every fiftieth vector."""
+    return vector_search.nearest_by_product(_read(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Importance weights of all documents towards the benchmark's words, and the tenth drawn by them."""
+    return resampling.resample(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
