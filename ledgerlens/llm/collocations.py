@@ -2,10 +2,11 @@
 
 Counting every phrase of a large collection would shuffle several times the
 text.  A phrase can't be frequent unless its words and word pairs are, so words
-are counted first, then pairs of frequent words, by hashed codes.  What is
-frequent goes into a filter of fixed size.  It never misses a frequent phrase;
-at worst it lets others through, which the last pass counts exactly, by their
-text, and drops.
+are counted first, then pairs of frequent words, then longer phrases made of
+frequent pairs.  These counts are kept by hashed slot, at two or three bytes for
+each slot that a task has seen, and what is frequent goes into a filter of fixed
+size.  It never misses a frequent phrase; at worst it lets others through, which
+the last pass counts exactly, by their text, and drops.
 
 The counts of frequent phrases are then kept in two orders: by their first words
 and by their last words.  Merge joins read both in step and give each phrase the
@@ -29,9 +30,12 @@ from ledgerlens.llm.words import mixed, slices
 
 LONGEST = 5
 SLICE = 4 << 20
-#: Codes held by a task before they are passed on.
+#: Slots or phrases held by a task before they are passed on.
 HELD = 4_000_000
-#: Binary digits of a place in the filter of frequent codes: 16 MB, whatever the size of the collection.
+#: A slot is the first 28 bits of a phrase's code: 10 for its block, 2 for its row there, 16 for its column.
+BLOCKS, ROWS, COLUMNS = 1 << 10, 1 << 2, 1 << 16
+SLOT_BITS = 28
+#: The filter of frequent slots has ``2 ** FILTER_BITS`` bits, 16 MB, whatever the size of the collection.
 FILTER_BITS = 27
 #: Salts of a language's ranking: each keeps its own best before they meet.
 SALTS = 32
@@ -68,56 +72,73 @@ class _Phrases:
 class _Filter:
     """A set of codes in a bit field of fixed size: it may hold too much, never too little."""
 
-    def __init__(self, frequent: DataFrame, places: int):
-        self.shift = np.uint64(64 - places)
-        place = F.shiftrightunsigned("code", 64 - places)
-        bit = F.call_function("shiftleft", F.lit(1), (place % 8).cast("int"))
-        held = frequent.groupBy(F.shiftright(place, 3).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
-        self.bits = np.zeros(1 << (places - 3), np.uint8)
-        self.bits[held["at"].to_numpy()] = held["bits"].to_numpy().astype(np.uint8)
+    def __init__(self, sizes: tuple[int, ...], blocks: pa.Table, places: int):
+        self.sizes, self.shift = sizes, np.uint64(64 - places)
+        self.bits = np.zeros((BLOCKS, (1 << places) // BLOCKS // 8), np.uint8)
+        for block, bits in zip(blocks["block"].to_pylist(), blocks["bits"].to_pylist(), strict=True):
+            self.bits[block] = np.frombuffer(bits, np.uint8)
 
     def holds(self, codes: np.ndarray) -> np.ndarray:
         place = codes >> self.shift
-        return (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        return (self.bits.ravel()[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
 def _open(phrases: _Phrases, n: int, filters: list[_Filter]) -> np.ndarray:
-    """Where phrases of ``n`` words begin all of whose words and word pairs may be frequent."""
+    """Where phrases of ``n`` words begin that may be frequent, and so may all their parts that the filters know."""
     at = np.flatnonzero(phrases.of(n)[0])
-    for size, known in enumerate(filters, 1):
-        for shift in range(n - size + 1):
-            at = at[known.holds(phrases.of(size)[1][at + shift])]
+    for known in filters:
+        for size in known.sizes:
+            for shift in range(n - size + 1):
+                at = at[known.holds(phrases.of(size)[1][at + shift])]
     return at
 
 
-def _summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(codes)
-    codes, counts = codes[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])) if len(codes) else np.zeros(0, np.int64)
-    return codes[first], np.add.reduceat(counts, first) if len(first) else counts
+def _blocks(held: list[np.ndarray]) -> pa.RecordBatch:
+    """Counts of slots as one row for each block: how many slots its rows have, their columns, their counts."""
+    slots, counts = np.unique(np.concatenate(held), return_counts=True)
+    sizes = np.bincount(slots >> np.uint32(16), minlength=BLOCKS * ROWS).astype(np.uint32).reshape(BLOCKS, ROWS)
+    ends = np.cumsum(sizes.sum(axis=1))
+    parts = [np.split(x, ends[:-1]) for x in (slots.astype(np.uint16), counts.astype(np.uint32))]
+    columns = [pa.array([x.tobytes() for x in part], pa.binary()) for part in (sizes, *parts)]
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(BLOCKS)), *columns], ["block", "sizes", "columns", "counts"])
 
 
-def _frequent_codes(docs: DataFrame, n: int, filters: list[_Filter], least: int, most_held: int) -> DataFrame:
-    """Codes of phrases of ``n`` words that stand at least ``least`` times in the texts of one language."""
+def _frequent(docs: DataFrame, sizes: tuple[int, ...], filters: list[_Filter], least: int, places: int, most_held: int) -> _Filter:
+    """A filter of the phrases of the given sizes that stand at least ``least`` times in the texts of one language."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows() -> pa.RecordBatch:
-            codes, counts = _summed(*(np.concatenate(x) for x in zip(*held, strict=True)))
-            return pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(counts)], ["code", "n"])
-
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[np.ndarray] = []
         for batch in batches:
             for part in slices(batch.column(0), SLICE):
                 phrases = _Phrases(batch.column(0)[part], batch.column(1)[part])
-                held.append(np.unique(phrases.of(n)[1][_open(phrases, n, filters)], return_counts=True))
-                if sum(len(codes) for codes, _ in held) > most_held:
-                    yield rows()
+                held += [(phrases.of(n)[1][_open(phrases, n, filters)] >> np.uint64(64 - SLOT_BITS)).astype(np.uint32) for n in sizes]
+                if sum(map(len, held)) > most_held:
+                    yield _blocks(held)
                     held = []
         if held:
-            yield rows()
+            yield _blocks(held)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def bits() -> pa.RecordBatch:
+            frequent = np.zeros((1 << places) // BLOCKS, bool)
+            frequent[np.flatnonzero(counts >= least) * len(frequent) // len(counts)] = True
+            return pa.RecordBatch.from_arrays([pa.array([current]), pa.array([np.packbits(frequent, bitorder="little").tobytes()])], ["block", "bits"])
+
+        current, counts = None, np.zeros(0, np.int64)
+        for batch in batches:
+            for block, *parts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if block != current:
+                    if current is not None:
+                        yield bits()
+                    current, counts = block, np.zeros(ROWS * COLUMNS, np.int64)
+                rows, columns, n = (np.frombuffer(x, kind) for x, kind in zip(parts, (np.uint32, np.uint16, np.uint32), strict=True))
+                counts[np.repeat(np.arange(ROWS) * COLUMNS, rows) + columns] += n
+        if current is not None:
+            yield bits()
 
-    counts = docs.select("_text", "_lang").mapInArrow(count, "code long, n long")
-    return counts.groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("code")
+    counted = docs.select("_text", "_lang").mapInArrow(count, "block long, sizes binary, columns binary, counts binary")
+    summed = counted.repartition("block").sortWithinPartitions("block").mapInArrow(add, "block long, bits binary")
+    return _Filter(sizes, summed.toArrow(), places)
 
 
 def phrase_counts(docs: DataFrame, filters: list[_Filter], least: int, most_held: int) -> DataFrame:
@@ -125,22 +146,22 @@ def phrase_counts(docs: DataFrame, filters: list[_Filter], least: int, most_held
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> pa.RecordBatch:
-            keys = list(held)
-            columns = [pa.array([lang for lang, _ in keys], pa.string()), pa.array([[w.decode() for w in words] for _, words in keys], pa.list_(pa.string()))]
-            return pa.RecordBatch.from_arrays([*columns, pa.array(list(held.values()), pa.int64())], ["lang", "words", "n"])
+            kinds = pa.string(), pa.list_(pa.string()), pa.int64()
+            return pa.RecordBatch.from_arrays([pa.array([x[i] for x in held.values()], kind) for i, kind in enumerate(kinds)], ["lang", "words", "n"])
 
-        held: dict[tuple[str, tuple[bytes, ...]], int] = {}
+        held: dict[object, list] = {}  # by code of the phrase, or by language for all its words
         for batch in batches:
             for part in slices(batch.column(0), SLICE):
                 phrases = _Phrases(batch.column(0)[part], batch.column(1)[part])
                 for lang, n in zip(phrases.langs, np.bincount(phrases.lang, minlength=len(phrases.langs)).tolist(), strict=True):
-                    held[lang, ()] = held.get((lang, ()), 0) + n
+                    held.setdefault(lang, [lang, [], 0])[2] += n
                 for size in range(1, LONGEST + 1):
                     at = _open(phrases, size, filters)
-                    _, first, counts = np.unique(phrases.of(size)[1][at], return_index=True, return_counts=True)
-                    for i, n in zip(at[first].tolist(), counts.tolist(), strict=True):
-                        key = phrases.langs[phrases.lang[i]], tuple(phrases.words.word(j) for j in range(i, i + size))
-                        held[key] = held.get(key, 0) + n
+                    codes, first, counts = np.unique(phrases.of(size)[1][at], return_index=True, return_counts=True)
+                    for code, i, n in zip(codes.tolist(), at[first].tolist(), counts.tolist(), strict=True):
+                        if code not in held:
+                            held[code] = [phrases.langs[phrases.lang[i]], [phrases.words.word(j).decode() for j in range(i, i + size)], 0]
+                        held[code][2] += n
                 if len(held) > most_held // 10:
                     yield rows()
                     held = {}
@@ -164,8 +185,8 @@ def collocations(docs: DataFrame, least: int = 100, most: int = 2_000, filter_bi
     """
     docs = docs.select(F.coalesce("text", F.lit("")).alias("_text"), F.coalesce("lang", F.lit("und")).alias("_lang"))
     filters: list[_Filter] = []
-    for size in (1, 2):
-        filters.append(_Filter(_frequent_codes(docs, size, filters, least, most_held), filter_bits))
+    for sizes in ((1,), (2,), tuple(range(3, LONGEST + 1))):
+        filters.append(_frequent(docs, sizes, filters, least, filter_bits, most_held))
     counts = stored(phrase_counts(docs, filters, least, most_held), "phrase-counts")
 
     size = F.size("words")

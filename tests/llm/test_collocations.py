@@ -48,7 +48,7 @@ def test_phrases_equal_a_plain_count(spark):
 def test_a_full_filter_only_costs_time(spark):
     rows = made_up_texts()
     docs = spark.createDataFrame(rows, "text string, lang string")
-    assert {tuple(r) for r in collocations.collocations(docs, least=5, filter_bits=4).collect()} == plain_collocations(rows, 5, 2_000)
+    assert {tuple(r) for r in collocations.collocations(docs, least=5, filter_bits=13).collect()} == plain_collocations(rows, 5, 2_000)
 
 
 def test_products_beyond_64_bits_are_exact(spark, monkeypatch):
