@@ -11,7 +11,7 @@ def with_range(docs: DataFrame, key: str) -> tuple[DataFrame, list[float]]:
     """Add ``_value``, the key as a number, and ``_range``, its place among ranges that begin at the returned keys.
 
     There is about one range for each shuffle partition.  Rows without a key
-    come first.
+    come first.  Large keys may share a number: order rows by the key itself.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = [i / parts for i in range(parts)]
@@ -36,6 +36,6 @@ def with_next(docs: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
     turn = F.struct(F.lit(float(len(bounds))).alias("range"), F.lit(2).alias("guest"))
     before = F.struct((F.col("_range") - 1).alias("range"), F.lit(1).alias("guest"))
     at = F.when(F.col("_value") == least, F.array(own, turn)).when(F.col("_value").isin(bounds), F.array(own, before)).otherwise(F.array(own))
-    window = Window.partitionBy("_at.range").orderBy("_at.guest", "_value", *columns)
+    window = Window.partitionBy("_at.range").orderBy("_at.guest", key, *columns)
     following = rows.select("*", F.explode(at).alias("_at")).select("*", *(F.lead(c).over(window).alias(name) for c, name in columns.items()))
     return following.where("_at.guest = 0").drop("_value", "_range", "_at")

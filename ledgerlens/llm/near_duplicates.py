@@ -28,13 +28,15 @@ from pyspark.sql import types as T
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.stages import stored
-from ledgerlens.llm.words import MIX, hashed_words, mixed
+from ledgerlens.llm.words import MIX, hashed_words, mixed, slices
 
 SHINGLE_WORDS = 5
 SIDE = 7
 PAIR = 2
 HASHES = 2 * SIDE * PAIR
 LEADERS_GROWTH = 4
+#: Bytes of text whose codes a task holds at a time.
+SLICE = 4 << 20
 
 _random = np.random.default_rng(8_128)
 _FACTORS = _random.integers(1, 1 << 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -76,6 +78,10 @@ SKETCH = (
 @F.arrow_udf(SKETCH)
 def sketch_of(texts: pa.Array) -> pa.Array:
     """Size of the shingle set, a 128-bit digest of it, and the two collections of hash pairs."""
+    return pa.concat_arrays([_sketches(texts[part]) for part in slices(texts, SLICE) or [slice(0)]])
+
+
+def _sketches(texts: pa.Array) -> pa.Array:
     codes, begins = shingle_sets(texts)
     sizes = np.diff(begins)
     some = np.flatnonzero(sizes)
@@ -112,6 +118,10 @@ def set_of(texts: pa.Array) -> pa.Array:
     code dealt to it.  A code that only one of two sets has changes one cell at
     most, so sets differ in at least as many codes as cells.
     """
+    return pa.concat_arrays([_sets(texts[part]) for part in slices(texts, SLICE) or [slice(0)]])
+
+
+def _sets(texts: pa.Array) -> pa.Array:
     codes, begins = shingle_sets(texts)
     sizes = np.diff(begins)
     widths = np.array([1 << int(n - 1).bit_length() if n else 0 for n in sizes], np.int64)

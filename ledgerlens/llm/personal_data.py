@@ -16,9 +16,11 @@ or an earlier proposal are dropped.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -87,7 +89,7 @@ def base_spans(text: str) -> tuple[list[Span], list[Span]]:
     mistyped: list[Span] = []
     if _DIGIT.search(text):
         for m in _IP.finditer(text):
-            if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+            if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
                 spans.append(("ip", *m.span()))
         for m in _CARD.finditer(text):
             if m.end() - m.start() >= 12 and 12 <= len(digits := _digits(m[0])) <= 19:
@@ -107,10 +109,12 @@ def proposals(text: str, base: list[Span], mistyped: list[Span]) -> list[Span]:
     if any(sign in text for sign in ("at)", "at]", "AT)", "AT]")):
         found += [("email", *m.span()) for m in _SPELLED_EMAIL.finditer(text)]
     kept: list[Span] = []
-    taken = [(a, b) for _, a, b in base]
+    starts = [a for _, a, _ in base]
+    reach = [0, *accumulate((b for _, _, b in base), max)]  # where all base spans so far have ended
+    last = 0
     for span in sorted(found, key=lambda s: (s[1], -s[2])):
-        if all(span[2] <= a or span[1] >= b for a, b in taken):
-            taken.append(span[1:])
+        if span[1] >= max(last, reach[bisect_left(starts, span[2])]):
+            last = span[2]
             kept.append(span)
     return kept
 

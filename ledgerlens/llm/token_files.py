@@ -40,9 +40,7 @@ def tokenizer(path: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    loaded = Tokenizer.from_file(path)
-    loaded.encode_special_tokens = True
-    return loaded
+    return Tokenizer.from_file(path)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = END_ID) -> str:
@@ -76,7 +74,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
             yield part()
 
     rows, bounds = with_range(docs.select("doc_id", "text"), "doc_id")
-    ordered = rows.repartition(len(bounds) + 1, "_range").sortWithinPartitions("_range", "_value", "text").drop("_value")
+    ordered = rows.repartition(len(bounds) + 1, "_range").sortWithinPartitions("_range", "doc_id", "text").drop("_value")
     ordered.mapInArrow(parts, PARTS).write.parquet(folder)
     return folder
 

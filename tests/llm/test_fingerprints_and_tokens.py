@@ -35,6 +35,15 @@ def test_every_row_sees_the_next(spark, odd_docs, no_docs):
     assert with_next(no_docs, "doc_id", {"text": "later"}).count() == 0
 
 
+def test_large_ids_keep_their_order(spark, tmp_path):
+    first = (1 << 53) + 1
+    rows = [(first + i, f"text {i}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    assert [r.later for r in sorted(with_next(docs, "doc_id", {"text": "later"}).collect())] == [t for _, t in rows[1:] + rows[:1]]
+    found = read_token_files(spark, write_token_files(docs, TOKENIZER, str(tmp_path / "ids"))).orderBy("start").collect()
+    assert [r.doc_id for r in found] == [i for i, _ in rows]
+
+
 def test_blocks_come_back_and_notice_damage():
     chance = np.random.default_rng(1)
     for n, most in ((0, 5), (1, 1), (5, 70_000), (2048, 3), (5000, 50_257)):
@@ -49,7 +58,8 @@ def test_blocks_come_back_and_notice_damage():
 def test_token_files(spark, odd_docs, no_docs, tmp_path):
     from tokenizers import Tokenizer
 
-    docs = odd_docs.where("doc_id != 43").repartition(3)
+    special = spark.createDataFrame([(99, "one<|endoftext|>two")], "doc_id long, text string")
+    docs = odd_docs.where("doc_id != 43").select("doc_id", "text").union(special).repartition(3)
     rows = {r.doc_id: r for r in read_token_files(spark, write_token_files(docs, TOKENIZER, str(tmp_path / "ids"))).collect()}
     plain, start = Tokenizer.from_file(TOKENIZER), 0
     for r in sorted(docs.collect()):

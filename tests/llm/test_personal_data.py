@@ -2,8 +2,9 @@
 
 import random
 import re
+import time
 
-from ledgerlens.llm.personal_data import base_spans, fit_personal_data, luhn, masked, personal_data
+from ledgerlens.llm.personal_data import base_spans, proposals, fit_personal_data, luhn, masked, personal_data
 from pyspark.sql import functions as F
 
 PATTERNS = {
@@ -47,3 +48,26 @@ def test_supervision_adds_spans_and_keeps_base_ones(spark, odd_docs, no_docs):
     assert found[40].s == []
     assert {len(r.s) for r in odd_docs.select(personal_data(model, F.col("text")).alias("s")).collect()} == {0}
     assert no_docs.select(personal_data(fit_personal_data(no_docs), F.col("text"))).count() == 0
+
+
+def test_long_numbers_and_many_spans():
+    assert base_spans("0" * 5_000 + "1.1.1.1")[0] == [("ip", 0, 5_007)]
+    assert base_spans("9" * 5_000 + ".1.1.1")[0] == []
+    text = "call 212 555 0100 or +1 212 555 0100, " * 25_000
+    began = time.process_time()
+    base, mistyped = base_spans(text)
+    more = proposals(text, base, mistyped)
+    assert len(base) == len(more) == 25_000
+    assert time.process_time() - began < 5
+
+
+def test_proposals_touch_neither_base_spans_nor_each_other():
+    chance = random.Random(12)
+    pieces = ["212 555 0100", "+1 212 555 0100", "a@b.org", "a [at] b.org", "1.2.3.4", "4111 1111 1111 1112", " ", "-", "x"]
+    for _ in range(300):
+        text = "".join(chance.choices(pieces, k=12))
+        base, mistyped = base_spans(text)
+        kept = proposals(text, base, mistyped)
+        spans = sorted(s[1:] for s in kept)
+        assert all(b <= c for (_, b), (c, _) in zip(spans, spans[1:]))
+        assert all(b <= c or d <= a for a, b in spans for _, c, d in base)
