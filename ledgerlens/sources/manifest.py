@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 
 
-
 @dataclass(frozen=True)
 class ManifestEntry:
     line_no: int
@@ -81,6 +80,18 @@ def scan_manifest_records(records: DataFrame, manifest: Sequence[ManifestEntry])
     ).select(F.col("m.line_no").cast("int").alias("line_no"), "rec_id", F.col("m.split").alias("split"))
 
 
+def match_files(files: DataFrame, manifests: dict[str, Sequence[ManifestEntry]]) -> DataFrame:
+    """``(src_file, year, line_no, split)`` for every file and every entry of each year's manifest that matches it."""
+    matches = [
+        F.when(F.col("src_file").rlike(glob_to_regex(e.path)), F.struct(F.lit(year).alias("year"), F.lit(e.line_no).alias("line_no"), F.lit(e.split).alias("split")))
+        for year, manifest in manifests.items()
+        for e in manifest
+    ]
+    if not matches:
+        return files.sparkSession.createDataFrame([], "src_file string, year string, line_no int, split string")
+    return files.select("src_file", F.explode(F.array_compact(F.array(*matches))).alias("m")).select("src_file", "m.*")
+
+
 def manifest_issues(
     matched: DataFrame, manifest: Sequence[ManifestEntry], required_splits: Sequence[str] = ("test",)
 ) -> DataFrame:

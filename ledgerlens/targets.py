@@ -67,3 +67,43 @@ def keywords_frame(spark: SparkSession, targets: Sequence[Target]) -> DataFrame:
     """Distinct ``(feature, keyword)`` pairs; a repeated keyword counts once."""
     rows = sorted({(t.feature, k) for t in targets for k in t.keywords})
     return spark.createDataFrame(rows, "feature string, keyword string")
+
+
+def _prompts(feature: str, wanted: str, rules: Sequence[str]) -> tuple[str, str]:
+    """System and user prompt of a built-in target; the reply format is the one that the reply parser reads."""
+    name = feature.lower()
+    system = "\n".join(
+        [
+            f"You read one passage of a company's annual report for fiscal {{year}} and look for {wanted}.",
+            "Use the passage only. Don't guess and don't calculate.",
+            *(f"- {rule}" for rule in rules),
+            f'Answer with one JSON object: {{"{name} analysis": what the passage says about it, in a sentence or two, '
+            f'"{name} value": the value, or "Not found"}}.',
+        ]
+    )
+    return system, "{feature} in fiscal {year}, passage:\n\n{content}"
+
+
+_MONEY_RULES = (
+    "Give the figure for the whole company and fiscal year {year}, not for a segment, a quarter or another year.",
+    "Keep the currency sign and the unit (thousand, million, billion) as written or as the table states.",
+)
+
+#: Targets for a first run without a target table.
+BUILT_IN_TARGETS = (
+    Target(
+        "REVENUE", 0.5,
+        ("total revenue", "total revenues", "net revenue", "net revenues", "total net sales", "revenues", "revenue", "net sales", "total sales"),
+        *_prompts("REVENUE", "its total revenue", (*_MONEY_RULES, "Deferred revenue and cost of revenue are something else.")),
+    ),
+    Target(
+        "LOSS", 0.4,
+        ("total losses", "total loss", "net losses", "net loss", "total net losses", "net income (loss)", "loss", "losses"),
+        *_prompts("LOSS", "its net loss", (*_MONEY_RULES, "A net income above zero is no loss. Neither are losses carried forward for tax.")),
+    ),
+    Target(
+        "INDUSTRY", 0.2,
+        ("industry", "sector", "line business", "business category", "SIC", "NAICS", "business activity"),
+        *_prompts("INDUSTRY", "the industry it works in", ("Name the industry in one to four words.", "Customers, suppliers and competitors may work in other industries; leave those out.")),
+    ),
+)
