@@ -617,7 +617,7 @@ def call_extraction_model(spark: SparkSession, root: str, run_id: str = "run-res
         "left_semi",
     )
     log_path = work_dir(spark, "reply-log")
-    _replies(spark, root).withColumn("request_id", F.lit(None).cast("string")).write.parquet(log_path)
+    _replies(spark, root).withColumn("batch", F.lit(0)).write.partitionBy("run_id", "batch").parquet(log_path)
     return call(_written(todo, "pending-requests"), _offline_client_factory(), log_path, run_id)
 
 

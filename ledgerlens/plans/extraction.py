@@ -4,10 +4,10 @@
   Python worker and fed Arrow batches in bounded sub-batches.
 * Model calls run in ``mapInPandas`` over ``repartition(concurrency)``, which
   caps concurrent calls at ``concurrency`` tasks.  A failed call becomes a log
-  row.  Replies are appended to a Parquet log after each batch of requests, and
-  every later output is derived from that log, so a lazy plan never repeats a
-  paid call; a run that stops loses one batch at most and resumes by
-  anti-joining requests against logged successes.
+  row.  Requests and replies are kept by batch (``call_log``), and every later
+  output is derived from that log, so a lazy plan never repeats a paid call.  A
+  run that stops loses one batch at most; a new run asks what has no logged
+  success.
 * Both stages import this package on the workers, so it must be on their path.
 """
 
@@ -25,13 +25,15 @@ from pyspark.sql.functions import pandas_udf
 from ledgerlens.functions.replies import is_failed_call
 from ledgerlens.models.encoders import encode_batches
 from ledgerlens.operators import lexical, replies, semantic, values
+from ledgerlens.plans import call_log
 from ledgerlens.plans import requests as req
 from ledgerlens.sources import manifest as mf
 from ledgerlens.sources import records as rec
+from ledgerlens.storage import exists
 from ledgerlens.targets import Target, keywords_frame
 
 BATCH_SIZE = 2_000
-LOG_SCHEMA = (
+CALL_SCHEMA = (
     "request_id string, filename string, chunk_key string, feature string, model string, "
     "requested_at timestamp, latency_ms int, raw_reply string, error string"
 )
@@ -87,28 +89,16 @@ def call_extraction_model(
 ) -> DataFrame:
     """Send every request once, log replies and failures batch by batch, return this run's rows.
 
-    ``requests`` is read once for each batch of about ``batch_size``, so pass a
-    written table.
+    Called again with the same ``run_id``, it goes on with the batches of that
+    run that aren't complete; the requests given then don't count.
     """
-    spark = requests.sparkSession
-    batches = -(-requests.count() // batch_size) or 1
-    for batch in range(batches):
-        part = requests.filter(F.pmod(F.xxhash64("request_id"), F.lit(batches)) == batch)
-        _log_calls(part, client_factory, run_id, concurrency).write.mode("append").parquet(log_path)
-    return spark.read.parquet(log_path).filter(F.col("run_id") == run_id)
-
-
-def _log_calls(requests: DataFrame, client_factory: Callable[[], object], run_id: str, concurrency: int) -> DataFrame:
-    calls = (
-        requests.select("request_id", "filename", "chunk_key", "feature", "system_text", "user_text")
-        .repartition(concurrency)
-        .mapInPandas(_call_partition(client_factory), LOG_SCHEMA)
-    )
-    return calls.select(
-        F.xxhash64("request_id", F.lit(run_id), "requested_at").alias("reply_id"),
-        F.lit(run_id).alias("run_id"),
-        "filename", "chunk_key", "feature", "model", "requested_at", "latency_ms", "raw_reply", "error", "request_id",
-    )
+
+    def send(batch: DataFrame) -> DataFrame:
+        calls = batch.repartition(concurrency).mapInPandas(_call_partition(client_factory), CALL_SCHEMA)
+        return calls.withColumn("reply_id", F.xxhash64("request_id", F.lit(run_id), "requested_at"))
+
+    stored = call_log.store_requests(requests, log_path, run_id, batch_size)
+    return call_log.log_in_batches(requests.sparkSession, stored, log_path, run_id, send)
 
 
 def pending(requests: DataFrame, log: DataFrame | None) -> DataFrame:
@@ -159,7 +149,8 @@ def extract_features(
     embed = embedding_udf(encoder_factory)
     vectors_path = vectors_path or f"{log_path}.vectors"
     passages = cands.select("rec_id", "chunk_key", "content").dropDuplicates(["rec_id", "chunk_key"])
-    if (known := _read_if_exists(spark, vectors_path)) is not None:
+    if exists(spark, vectors_path):
+        known = spark.read.parquet(vectors_path)
         passages = passages.join(known.filter(F.col("model") == encoder_name), ["rec_id", "chunk_key"], "left_anti")
     embed_passages(passages, encoder_factory, encoder_name).write.mode("append").parquet(vectors_path)
     vectors = semantic.current_vectors(spark.read.parquet(vectors_path), encoder_name)
@@ -173,19 +164,12 @@ def extract_features(
     requests.write.mode("overwrite").parquet(requests_path)
     requests = spark.read.parquet(requests_path)
 
-    existing = _read_if_exists(spark, log_path)
+    existing = call_log.read_log(spark, log_path)
     call_extraction_model(pending(requests, existing), client_factory, log_path, run_id, concurrency)
-    log = spark.read.parquet(log_path)
+    log = call_log.read_log(spark, log_path)
     parsed = replies.parse_model_replies(log)
     resolved = replies.resolve_feature_values(parsed)
     features = [t.feature for t in targets]
     grid = values.complete_value_grid(selected, resolved, features, year)
     evidence = replies.collect_evidence(parsed).join(selected.select("filename").distinct(), "filename", "left_semi")
     return {"values": grid, "evidence": evidence, "log": log, "requests": requests}
-
-
-def _read_if_exists(spark, path: str) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return spark.read.parquet(path) if fs.exists(p) else None
