@@ -1,85 +1,27 @@
-"""Keyed tables maintained in place by merging new batches.
-
-A stored table is Parquet partitioned by ``bucket = pmod(xxhash64(key), B)``.
-A merge rewrites only the buckets that hold a touched key, with dynamic
-partition overwrite: the rows of those buckets whose group is not touched are
-kept, the touched groups are replaced by their new rows (or dropped), and one
-marker row per rewritten bucket guarantees that a bucket left empty is still
-overwritten.  The new bucket contents are materialized with a reliable
-checkpoint first, so the write never reads the files it replaces.
-
-Two tables use this: resolved values (grouped by filing and target) with the
-current reply per request behind them, and the chunk table (grouped by filing).
-Merging is idempotent, so replaying a batch after a failure gives the same table.
+"""Tables kept up to date by merging new batches.
+
+Two pairs of tables are kept as change files: resolved values (by filing and
+target) with the current reply per request behind them, and the chunk table (by
+filing) with the latest delivery of each filing.  A merge reads what it needs of
+the stored tables and writes only what it changes.  Merging is idempotent, so
+replaying a batch after a failure gives the same table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.replies import API_ERROR, OK
 from ledgerlens.functions.text import chunk_order
 from ledgerlens.operators import chunks as chunk_ops
 from ledgerlens.operators import replies
+from ledgerlens.plans.change_files import read_table, replace_groups, write_table
 from ledgerlens.sources.records import delivery_order
 from ledgerlens.storage import checkpoint_root
 
-DEFAULT_BUCKETS = 64
-MARKER = "_marker"
-
-
-def bucket_of(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The live rows of a stored table (markers removed)."""
-    return spark.read.parquet(path).filter(~F.col(MARKER)).drop(MARKER, "bucket")
-
-
-def write_table(df: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Create (or replace) a stored table bucketed by ``key``."""
-    df.withColumn("bucket", bucket_of(F.col(key), buckets)).withColumn(MARKER, F.lit(False)).write.mode(
-        "overwrite"
-    ).partitionBy("bucket").parquet(path)
-
-
-def replace_groups(
-    spark: SparkSession,
-    path: str,
-    replacement: DataFrame,
-    touched: DataFrame,
-    group_cols: Sequence[str],
-    key: str,
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
-    """Replace the stored rows of every group in ``touched`` by ``replacement``.
-
-    ``touched`` lists the groups (``group_cols``); groups absent from
-    ``replacement`` are deleted.  Only buckets holding a touched group are
-    rewritten; the list of such buckets is at most ``buckets`` long.
-    """
-    checkpoint_root(spark)
-    groups = touched.select(*group_cols).distinct()
-    ids = [r["bucket"] for r in groups.select(bucket_of(F.col(key), buckets).alias("bucket")).distinct().collect()]
-    if not ids:
-        return
-    stored = spark.read.parquet(path)
-    columns = [c for c in stored.columns if c not in ("bucket", MARKER)]
-    kept = (
-        stored.filter(F.col("bucket").isin(ids) & ~F.col(MARKER))
-        .join(groups, list(group_cols), "left_anti")
-        .select(*columns, "bucket")
-    )
-    fresh = replacement.select(*columns).withColumn("bucket", bucket_of(F.col(key), buckets))
-    markers = spark.createDataFrame([(i,) for i in ids], "bucket int").select(
-        *[F.lit(None).cast(stored.schema[c].dataType).alias(c) for c in columns], "bucket"
-    ).withColumn(MARKER, F.lit(True))
-    new = kept.unionByName(fresh).withColumn(MARKER, F.lit(False)).unionByName(markers).checkpoint(eager=True)
-    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+REQUEST = ("filename", "chunk_key", "feature")
+VALUE = ("filename", "feature")
 
 
 # ----------------------------------------------------------------- values from replies
@@ -98,14 +40,14 @@ def winners(current: DataFrame) -> DataFrame:
     )
 
 
-def store_values(parsed: DataFrame, state_path: str, values_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def store_values(parsed: DataFrame, state_path: str, values_path: str) -> None:
     """Write the current-reply table and the values table for a first batch."""
     spark = parsed.sparkSession
-    write_table(current_from(parsed), state_path, "filename", buckets)
-    write_table(winners(read_table(spark, state_path)), values_path, "filename", buckets)
+    write_table(current_from(parsed), state_path, REQUEST)
+    write_table(winners(read_table(spark, state_path)), values_path, VALUE)
 
 
-def merge_values(parsed: DataFrame, state_path: str, values_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_values(parsed: DataFrame, state_path: str, values_path: str) -> None:
     """Merge a new batch of parsed replies so the values equal a full recomputation.
 
     Touched requests get the later of their stored and new current reply;
@@ -117,11 +59,11 @@ def merge_values(parsed: DataFrame, state_path: str, values_path: str, buckets:
     touched_requests = parsed.select("filename", "chunk_key", "feature").distinct()
     stored = read_table(spark, state_path).join(touched_requests, ["filename", "chunk_key", "feature"], "left_semi")
     merged = replies.latest_per_request(stored.unionByName(batch))
-    replace_groups(spark, state_path, merged, touched_requests, ["filename", "chunk_key", "feature"], "filename", buckets)
+    replace_groups(spark, state_path, merged, touched_requests)
 
     touched_pairs = parsed.select("filename", "feature").distinct()
     pair_state = read_table(spark, state_path).join(touched_pairs, ["filename", "feature"], "left_semi")
-    replace_groups(spark, values_path, winners(pair_state), touched_pairs, ["filename", "feature"], "filename", buckets)
+    replace_groups(spark, values_path, winners(pair_state), touched_pairs)
 
 
 # ----------------------------------------------------------------- chunks of the latest delivery
@@ -141,16 +83,17 @@ def _chunks_of(records: DataFrame, heads: DataFrame) -> DataFrame:
     return chunk_ops.chunk_documents(picked, keep=("filename",)).select("filename", "rec_id", "chunk_key", "content", "is_long")
 
 
-def store_chunks(records: DataFrame, heads_path: str, chunks_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def store_chunks(records: DataFrame, heads_path: str, chunks_path: str) -> None:
     """Write the chunk table of the latest delivery per filing, and the delivery heads."""
     spark = records.sparkSession
-    write_table(latest_heads(records), heads_path, "filename", buckets)
-    write_table(_chunks_of(records, read_table(spark, heads_path)), chunks_path, "filename", buckets)
+    write_table(latest_heads(records), heads_path, ("filename",))
+    write_table(_chunks_of(records, read_table(spark, heads_path)), chunks_path, ("filename",))
 
 
-def merge_chunks(records: DataFrame, heads_path: str, chunks_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_chunks(records: DataFrame, heads_path: str, chunks_path: str) -> None:
     """Replace all chunks of every filing whose latest delivery is now newer."""
     spark = records.sparkSession
+    checkpoint_root(spark)
     new_heads = latest_heads(records)
     old = read_table(spark, heads_path).select(
         "filename", F.struct("ingested_at", "rec_id").alias("old_order")
@@ -158,5 +101,5 @@ def merge_chunks(records: DataFrame, heads_path: str, chunks_path: str, buckets:
     newer = new_heads.join(old, "filename", "left").filter(
         F.col("old_order").isNull() | (F.struct("ingested_at", "rec_id") > F.col("old_order"))
     ).drop("old_order").checkpoint(eager=True)
-    replace_groups(spark, chunks_path, _chunks_of(records, newer), newer, ["filename"], "filename", buckets)
-    replace_groups(spark, heads_path, newer, newer, ["filename"], "filename", buckets)
+    replace_groups(spark, chunks_path, _chunks_of(records, newer), newer)
+    replace_groups(spark, heads_path, newer, newer)

@@ -3,7 +3,7 @@
 Valid records are deduplicated by ``rec_id`` and aggregated per filename in
 Spark's state store (latest by arrival time, ties to the larger id, and the
 delivery count), in update mode; each micro-batch replaces the rows of the
-filenames it updated in a bucketed current-record table (the batch is
+filenames it updated in a stored current-record table (the batch is
 checkpointed first, so the merge plans over stored rows, not the stateful plan).  A record arriving
 after a newer one of the same filing therefore never replaces it.  Invalid
 records go to a quarantine table through a file sink.  Both queries keep
@@ -31,10 +31,9 @@ def start_record_ingest(
     quarantine_path: str,
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
-    buckets: int = incremental.DEFAULT_BUCKETS,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the ingest and quarantine queries (available-now triggers)."""
-    ensure_table(spark, current_path, CURRENT_SCHEMA, buckets=buckets)
+    ensure_table(spark, current_path, CURRENT_SCHEMA, ("filename",))
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
     checked = stream.select("*", *[c.alias(n) for n, c in validity_columns(stream).items()])
 
@@ -60,7 +59,7 @@ def start_record_ingest(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.checkpoint(eager=True)
-        incremental.replace_groups(spark, current_path, rows, rows, ["filename"], "filename", buckets)
+        incremental.replace_groups(spark, current_path, rows, rows)
 
     current = (
         latest.writeStream.outputMode("update")

@@ -1,7 +1,7 @@
 """Keep final values current while the reply log arrives as a stream.
 
 Each micro-batch of log rows is parsed, deduplicated by ``reply_id`` and merged
-into two bucketed tables (current reply per request, value per filing and
+into two stored tables (current reply per request, value per filing and
 target) by :mod:`ledgerlens.plans.incremental`.  The merge takes the later of
 the stored and new reply for every touched request and recomputes only the
 touched (filing, target) pairs, so replies that arrive after later ones, and
@@ -14,12 +14,14 @@ idempotently.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators import replies
 from ledgerlens.plans import incremental
+from ledgerlens.storage import exists
 
 REPLY_LOG_SCHEMA = (
     "reply_id bigint, run_id string, filename string, chunk_key string, feature string, model string, "
@@ -29,21 +31,10 @@ STATE_SCHEMA = "filename string, chunk_key string, feature string, reply_id bigi
 VALUES_SCHEMA = "filename string, feature string, feature_value string, chunk_key string, reply_id bigint"
 
 
-def ensure_table(spark: SparkSession, path: str, schema: str, key: str = "filename", buckets: int = incremental.DEFAULT_BUCKETS) -> None:
-    """Create an empty stored table (one marker row) unless one exists."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-        return
-    width = len(spark.createDataFrame([], schema).columns)
-    marker = spark.createDataFrame([(None,) * width], schema)
-    (
-        marker.withColumn("bucket", incremental.bucket_of(marker[key], buckets).cast("int"))
-        .withColumn(incremental.MARKER, F.lit(True))
-        .write.mode("overwrite")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+def ensure_table(spark: SparkSession, path: str, schema: str, group: Sequence[str]) -> None:
+    """Create an empty stored table unless there is one."""
+    if not exists(spark, f"{path}/versions"):
+        incremental.write_table(spark.createDataFrame([], schema), path, group)
 
 
 def start_reply_resolution(
@@ -53,16 +44,15 @@ def start_reply_resolution(
     values_path: str,
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
-    buckets: int = incremental.DEFAULT_BUCKETS,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream; with ``available_now`` it stops after the files present."""
-    ensure_table(spark, state_path, STATE_SCHEMA, buckets=buckets)
-    ensure_table(spark, values_path, VALUES_SCHEMA, buckets=buckets)
+    ensure_table(spark, state_path, STATE_SCHEMA, incremental.REQUEST)
+    ensure_table(spark, values_path, VALUES_SCHEMA, incremental.VALUE)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         parsed = replies.parse_model_replies(batch).persist()
-        incremental.merge_values(parsed, state_path, values_path, buckets)
+        incremental.merge_values(parsed, state_path, values_path)
         parsed.unpersist()
 
     stream = spark.readStream.schema(REPLY_LOG_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
