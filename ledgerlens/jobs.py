@@ -476,6 +476,24 @@ def vector_health(spark: SparkSession, root: str) -> DataFrame:
     return vectors.vector_health(read_table(spark, root, "passage_vectors"), chunks.long_chunks(_records(spark, root)))
 
 
+def store_vectors_by_text(spark: SparkSession, root: str, model: str = semantic.DEFAULT_MODEL) -> DataFrame:
+    """One stored vector per distinct passage text; writes the store and the texts that still need encoding."""
+    known = semantic.current_vectors(read_table(spark, root, "passage_vectors"), model)
+    texts = _written(vectors.vectors_by_text(chunks.long_chunks(_records(spark, root)), known), "vectors-by-text")
+    keyed = texts.select(F.lit(model).alias("model"), vectors.text_digest(F.col("content")).alias("text_key"), "content", "vector")
+    keyed.where("vector IS NOT NULL").drop("content").write.parquet(work_dir(spark, "vector-store"))
+    keyed.where("vector IS NULL").drop("vector").write.parquet(work_dir(spark, "texts-to-encode"))
+    return texts
+
+
+def suggest_keywords(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Terms that mark the passages whose replies gave a target's value, as proposals for its keywords."""
+    current = replies.current_replies(replies.parse_model_replies(_replies(spark, root)))
+    latest = rec.latest_delivery(_records(spark, root))
+    answered = current.select("filename", "chunk_key", "feature", (F.col("status") == OK).alias("positive")).join(latest, "filename")
+    return lexical.suggest_keywords(lexical.passage_terms(_records(spark, root)), answered, _targets(spark, root), k)
+
+
 def candidate_keyword_cosines(spark: SparkSession, root: str, model: str = semantic.DEFAULT_MODEL) -> DataFrame:
     """Cosine of every lexical candidate that has a vector against each keyword of its target."""
     targets = _targets(spark, root)

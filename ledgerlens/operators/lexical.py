@@ -270,3 +270,22 @@ def fallback_share(candidates: DataFrame) -> DataFrame:
             "fallback_chunks",
         )
     )
+
+
+def suggest_keywords(terms: DataFrame, answered: DataFrame, targets: Sequence[Target], k: int = 20) -> DataFrame:
+    """Per target the ``k`` terms that best tell passages with a value from the other answered ones.
+
+    ``answered`` names the passages a model was asked about (``rec_id``,
+    ``chunk_key``, ``feature``) and whether the answer was a value
+    (``positive``).  A term's ``f1`` weighs how many of its passages are positive
+    against how many of the positive passages hold it.  The target's own keywords
+    and terms without a positive passage are left out.
+    """
+    passages = terms.select("rec_id", "chunk_key", F.array_distinct("terms").alias("terms")).join(answered.select("rec_id", "chunk_key", "feature", "positive"), ["rec_id", "chunk_key"])
+    positives = passages.groupBy("feature").agg(F.count_if("positive").alias("_all"))
+    counts = passages.select("feature", "positive", F.explode("terms").alias("term")).groupBy("feature", "term").agg(F.count("*").alias("n_passages"), F.count_if("positive").alias("n_positive"))
+    known = keywords_frame(terms.sparkSession, targets).withColumnRenamed("keyword", "term")
+    fresh = counts.where("n_positive > 0").where(F.col("feature").isin([t.feature for t in targets])).join(known, ["feature", "term"], "left_anti")
+    scored = fresh.join(positives, "feature").withColumn("f1", 2 * F.col("n_positive") / (F.col("n_passages") + F.col("_all")))
+    best = Window.partitionBy("feature").orderBy(F.desc("f1"), "term")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("feature", "rank", "term", "n_passages", "n_positive", "f1")

@@ -25,6 +25,7 @@ from pyspark.sql.functions import pandas_udf
 from ledgerlens.functions.replies import is_failed_call
 from ledgerlens.models.encoders import encode_batches
 from ledgerlens.operators import lexical, replies, semantic, values
+from ledgerlens.operators.vectors import text_digest
 from ledgerlens.plans import call_log
 from ledgerlens.plans import requests as req
 from ledgerlens.sources import manifest as mf
@@ -133,12 +134,13 @@ def extract_features(
     """Filings of a year to one value per filing and target, with the evidence.
 
     Stages: manifest -> one record per filename -> long passages -> keyword
-    gate with fallback -> embed the surviving passages that have no stored
+    gate with fallback -> embed the surviving texts that have no stored
     vector yet, and the keywords -> semantic gate -> requests -> model calls (resumable) -> parse ->
     resolve -> value grid.  Returns ``values``, ``evidence``, ``log`` and ``requests``.
 
-    Vectors are kept in ``vectors_path`` (default: beside the log), which later
-    runs with the same encoder reuse.
+    Vectors are kept by text in ``vectors_path`` (default: beside the log): a
+    line that stands in many filings is encoded once, and later runs with the
+    same encoder reuse it.
     """
     spark = records.sparkSession
     corpus = manifest_records(records, entries, year, split)
@@ -146,18 +148,19 @@ def extract_features(
     docs = corpus.join(selected.select("rec_id"), "rec_id", "left_semi")
     cands = lexical.lexical_candidates(docs, targets, keep=("filename",))
 
+    cands = cands.withColumn("text_key", text_digest(F.col("content")))
     embed = embedding_udf(encoder_factory)
     vectors_path = vectors_path or f"{log_path}.vectors"
-    passages = cands.select("rec_id", "chunk_key", "content").dropDuplicates(["rec_id", "chunk_key"])
+    texts = cands.groupBy("text_key").agg(F.first("content").alias("content"))
     if exists(spark, vectors_path):
         known = spark.read.parquet(vectors_path)
-        passages = passages.join(known.filter(F.col("model") == encoder_name), ["rec_id", "chunk_key"], "left_anti")
-    embed_passages(passages, encoder_factory, encoder_name).write.mode("append").parquet(vectors_path)
-    vectors = semantic.current_vectors(spark.read.parquet(vectors_path), encoder_name)
+        texts = texts.join(known.filter(F.col("model") == encoder_name), "text_key", "left_anti")
+    texts.select("text_key", F.lit(encoder_name).alias("model"), embed("content").alias("vector")).write.mode("append").parquet(vectors_path)
+    vectors = spark.read.parquet(vectors_path).filter(F.col("model") == encoder_name).select("text_key", "vector").dropDuplicates(["text_key"])
     kw = keywords_frame(spark, targets).withColumn("vector", embed(F.col("keyword")))
     kw_sets = semantic.keyword_vector_sets(kw.withColumn("model", F.lit("current")), targets, "current")
 
-    scored = semantic.with_max_score(cands.join(vectors, ["rec_id", "chunk_key"]), kw_sets)
+    scored = semantic.with_max_score(cands.join(vectors, "text_key"), kw_sets)
     gated = scored.filter(F.col("max_score") > F.col("threshold"))
     requests = req.build_requests(gated, targets, year)
     requests_path = f"{log_path}.requests-{run_id}"

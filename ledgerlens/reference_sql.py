@@ -456,6 +456,26 @@ FROM candidates c JOIN vecs USING (rec_id, chunk_key)
 JOIN kvs USING (feature)
 """
 
+STORE_VECTORS_BY_TEXT = f"""
+WITH {CHUNKS_CTE},
+usable AS (
+    SELECT DISTINCT rec_id, chunk_key, vector FROM passage_vectors
+    WHERE model = 'encoder-mini-384' AND len(vector) = 16
+      AND len(list_filter(vector, lambda x: x IS NULL OR isnan(x))) = 0 AND len(list_filter(vector, lambda x: x <> 0)) > 0
+),
+passages AS (
+    SELECT content, c.rec_id, c.chunk_key, vector,
+           row_number() OVER (PARTITION BY content ORDER BY vector IS NULL, c.rec_id, c.chunk_key) AS place
+    FROM chunks c LEFT JOIN usable u ON c.rec_id = u.rec_id AND c.chunk_key = u.chunk_key
+    WHERE n_tokens > 5
+)
+SELECT content, count(*) AS n_passages, count(*) FILTER (vector IS NULL) AS n_missing,
+       max(rec_id) FILTER (place = 1 AND vector IS NOT NULL) AS rec_id,
+       max(chunk_key) FILTER (place = 1 AND vector IS NOT NULL) AS chunk_key,
+       max(vector) FILTER (place = 1 AND vector IS NOT NULL) AS vector
+FROM passages GROUP BY content
+"""
+
 ALL = {
     "chunk_documents": CHUNK_DOCUMENTS,
     "validate_records": VALIDATE_RECORDS,
@@ -484,6 +504,7 @@ ALL = {
     "nearest_passages_per_keyword": NEAREST_PASSAGES_PER_KEYWORD,
     "embedding_backlog": EMBEDDING_BACKLOG,
     "vector_health": VECTOR_HEALTH,
+    "store_vectors_by_text": STORE_VECTORS_BY_TEXT,
     "orphan_replies": ORPHAN_REPLIES,
     "changed_sections": CHANGED_SECTIONS,
     "scan_manifest_records": SCAN_MANIFEST_RECORDS,

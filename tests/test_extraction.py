@@ -51,7 +51,7 @@ def test_failed_calls_are_resumed_and_vectors_reused(spark, small, tmp_path):
     first = run("run-1", True)
     keywords = sum(len(t.keywords) for t in targets)
     stored = spark.read.parquet(str(tmp_path / "log.vectors")).count()
-    assert stored and len(texts()) == stored + keywords
+    assert stored and len(texts()) == stored + keywords  # each passage text once, however many filings hold it
     values = {(r.feature, r.feature_value) for r in first["values"].collect()}
     assert ("REVENUE", "7") in values and ("LOSS", "7") not in values
     assert first["evidence"].where("feature = 'LOSS'").count()
