@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.sinks.csv import write_values_csv
-from ledgerlens.sinks.reports import BAR, analysis_report_lines, write_report
+from ledgerlens.sinks.reports import BAR, analysis_report_lines, values_report_lines, write_report
 
 
 @pytest.fixture
@@ -52,3 +52,17 @@ def test_values_csv_records(spark, many_partitions, tmp_path):
         header, *records = csv.reader(file)
     assert got.columns == header and [list(r) for r in got.collect()] == records and len(records) == 60
     assert got.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_values_report(spark, tmp_path):
+    # Invented values: one empty, one with a line break.
+    rows = [("2_2018.htm", "LOSS", "2018", "$5"), ("10_2018.htm", "LOSS", "2018", ""), ("2_2018.htm", "REVENUE", "2018", "a\nb"), ("2_2018.htm", "OTHER", "2018", "left out")]
+    grid = spark.createDataFrame(rows, "filename string, feature string, year string, feature_value string")
+    expected = [
+        "", f"{BAR}FINAL VALUES:{BAR}", "=== REVENUE Results ===", "", "--File: 2_2018.htm has REVENUE in year 2018: a", "b",
+        "=== LOSS Results ===", "", "--File: 10_2018.htm has LOSS in year 2018: ", "--File: 2_2018.htm has LOSS in year 2018: $5",
+    ]
+    path = tmp_path / "values.txt"
+    got = write_report(values_report_lines(grid, ["REVENUE", "LOSS"]), str(path))
+    assert path.read_text(encoding="utf-8") == "\n".join(expected)
+    assert [tuple(r) for r in got.orderBy("line_no").collect()] == list(enumerate(expected, 1))
