@@ -32,9 +32,10 @@ def _with_text(docs: DataFrame, rows: DataFrame, text) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose quality score is below the threshold."""
+    """Drop documents whose quality score is below the threshold; those without text can't be judged and stay."""
     model = quality.fit_quality(docs, _table(spark, sf_dir, "labels"))
-    return docs.where(quality.quality_score(model, F.col("text")) >= quality.KEEP_FROM)
+    no_text = F.trim(F.coalesce("text", F.lit(""))) == ""
+    return docs.where(no_text | (quality.quality_score(model, F.col("text")) >= quality.KEEP_FROM))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
