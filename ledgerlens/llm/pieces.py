@@ -18,9 +18,10 @@ to exactly the same text; null and empty texts have no pieces.
 from __future__ import annotations
 
 import heapq
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -111,24 +112,28 @@ class PieceModel:
         order = count()
         least = before[-1] - within - 1e-6
         heap = [(-before[-1], next(order), 0.0, len(units) - 1, len(units[-1]) if units else 0, None)]
+        visits: Counter[tuple[int, int]] = Counter()
         out = []
         while heap and len(out) < n:
             total, _, after, unit, place, path = heapq.heappop(heap)
+            visits[unit, place] += 1
+            if visits[unit, place] > n:  # n paths at least as good lead through here already
+                continue
             while place == 0 and unit > 0:
                 unit -= 1
                 place = len(units[unit])
             if place == 0:
-                ids: list[tuple[int, ...]] = [()] * len(units)
+                ids: list[list[tuple[int, ...]]] = [[] for _ in units]
                 while path:
                     (at, some), path = path
-                    ids[at] += some
-                out.append((-total, ids))
+                    ids[at].append(some)
+                out.append((-total, [tuple(chain.from_iterable(parts)) for parts in ids]))
                 continue
             into, best = lattices[unit]
             for start, _, ids, score in into[place]:
                 total = after + score + best[start] + before[unit]
                 if total >= least and best[start] > -np.inf:
-                    heapq.heappush(heap, (-total, next(order), after + score, unit, start, ((unit, ids), path)))
+                    heapq.heappush(heap, (-round(total, 6), -next(order), after + score, unit, start, ((unit, ids), path)))
         return out
 
     def viterbi(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -48,3 +48,16 @@ def test_texts_come_back(spark, odd_docs, no_docs):
     for r in coded.collect():
         assert r.back == (r.text or "") and bool(r.ids) == bool(r.text)
     assert no_docs.select(encode_pieces(PATH, F.col("text"))).count() == 0
+
+
+def test_long_text_without_spaces():
+    model, chance = PieceModel(PATH), random.Random(5)
+    text = "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=60_000)) + "x" * 20_000 + "ab" * 10_000
+    row = model.encode(pa.array([text])).to_pylist()[0]
+    assert model.decode(pa.array([row["ids"]])).to_pylist() == [text]
+    data, best = (" " + text).encode(), [0.0]
+    for stop in range(1, len(data) + 1):
+        found = ((start, model.pieces.get(data[start:stop])) for start in range(max(0, stop - model.longest), stop))
+        best.append(max(best[start] + piece[1] for start, piece in found if piece))
+    assert np.isclose(row["score"], best[-1], rtol=1e-12)
+    assert len(row["others"]) == 3 and all(o["score"] <= row["score"] + 1e-3 for o in row["others"])
