@@ -37,6 +37,16 @@ def default_stop_words() -> list[str]:
     return list(_STOP_CACHE)
 
 
+def _with_terms(passages: DataFrame, stop_words: Iterable[str] | None) -> DataFrame:
+    """Add ``terms``.
+
+    The word list is its own column so that the bigram lambda reads it instead
+    of re-running the tokenizer per element.
+    """
+    stops = default_stop_words() if stop_words is None else list(stop_words)
+    return passages.withColumn("words", words(F.col("content"), stops)).withColumn("terms", unigrams_and_bigrams(F.col("words"))).drop("words")
+
+
 def passage_terms(
     records: DataFrame, stop_words: Iterable[str] | None = None, keep: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -44,29 +54,27 @@ def passage_terms(
 
     Hash-partitioning on ``(rec_id, chunk_key)`` splits one very long filing
     over many tasks before the term work, and is the partitioning the later
-    joins with stored vectors and the TF-IDF windows ask for.  The word list
-    is its own column so that the bigram lambda reads it instead of
-    re-running the tokenizer per element.
+    joins with stored vectors and the TF-IDF windows ask for.
     """
-    stops = default_stop_words() if stop_words is None else list(stop_words)
-    return (
-        long_chunks(records, keep=keep)
-        .select("rec_id", *keep, "section", "line_idx", "chunk_key", "content")
-        .repartition("rec_id", "chunk_key")
-        .withColumn("words", words(F.col("content"), stops))
-        .withColumn("terms", unigrams_and_bigrams(F.col("words")))
-        .drop("words")
-    )
+    passages = long_chunks(records, keep=keep).select("rec_id", *keep, "section", "line_idx", "chunk_key", "content")
+    return _with_terms(passages.repartition("rec_id", "chunk_key"), stop_words)
 
 
 def with_hits(terms: DataFrame, targets: Sequence[Target]) -> DataFrame:
-    """Add ``hit_features``: the targets one of whose keywords is a term of the passage."""
+    """Add ``hit_features``: the targets one of whose keywords is a term of the passage.
+
+    Terms are first looked up in one hash set of all keywords.  Only the few
+    that are keywords meet the keyword lists of the targets, so the cost of a
+    passage hardly depends on how many keywords there are.
+    """
+    keywords = sorted({k for t in targets for k in t.keywords if k is not None})
     sets = keyword_sets(targets)
     hits = F.transform(
-        F.filter(sets, lambda t: F.arrays_overlap(F.col("terms"), t["keywords"])),
+        F.filter(sets, lambda t: F.arrays_overlap(F.col("_found"), t["keywords"])),
         lambda t: t["feature"],
     )
-    return terms.withColumn("hit_features", hits)
+    found = terms.withColumn("_found", F.filter("terms", lambda t: t.isin(keywords)))
+    return found.withColumn("hit_features", F.when(F.size("_found") > 0, hits).otherwise(F.array().cast("array<string>"))).drop("_found")
 
 
 def lexical_candidates(
@@ -74,16 +82,18 @@ def lexical_candidates(
     targets: Sequence[Target],
     stop_words: Iterable[str] | None = None,
     keep: tuple[str, ...] = (),
-    terms: DataFrame | None = None,
 ) -> DataFrame:
     """Candidates per (record, passage, target) with ``is_fallback``.
 
+    Hits are found where the sections are read.  The exchange that follows
+    carries keys and hits, and the passage text only if the caller selects it.
     Which targets a document hits at all comes from a partial aggregate (one
     flag per target and document), joined back by ``rec_id`` with salts so a
     huge filing is split over many tasks; no window holds a whole document
     in one task.
     """
-    hit = with_hits(terms if terms is not None else passage_terms(records, stop_words, keep), targets)
+    passages = long_chunks(records, keep=keep).select("rec_id", *keep, "section", "line_idx", "chunk_key", "content")
+    hit = with_hits(_with_terms(passages, stop_words), targets).drop("terms").repartition("rec_id", "chunk_key")
     flags = [F.bool_or(F.array_contains("hit_features", F.lit(t.feature))).alias(f"_h{i}") for i, t in enumerate(targets)]
     doc_hits = hit.groupBy("rec_id").agg(*flags).select(
         "rec_id",

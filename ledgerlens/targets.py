@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,16 +52,13 @@ def feature_names(targets: Sequence[Target]) -> Column:
 
 
 def keyword_sets(targets: Sequence[Target]) -> Column:
-    """``array<struct<feature, keywords>>`` literal of every target."""
-    return F.array(
-        *[
-            F.struct(
-                F.lit(t.feature).alias("feature"),
-                F.array(*[F.lit(k) for k in dict.fromkeys(t.keywords)]).cast("array<string>").alias("keywords"),
-            )
-            for t in targets
-        ]
-    )
+    """``array<struct<feature, keywords>>`` of every target that has keywords.
+
+    Each keyword list is one array literal, so that long lists don't slow planning.
+    """
+    lists = [(t.feature, sorted({k for k in t.keywords if k is not None})) for t in targets]
+    sets = [F.struct(F.lit(name).alias("feature"), F.lit(np.array(keywords)).alias("keywords")) for name, keywords in lists if keywords]
+    return F.array(*sets) if sets else F.array().cast("array<struct<feature:string,keywords:array<string>>>")
 
 
 def keywords_frame(spark: SparkSession, targets: Sequence[Target]) -> DataFrame:
