@@ -12,7 +12,9 @@ of the key that aren't yet in the same component.  The number of leaders grows
 by round, until all nodes that share a key are in one component or compared.
 A shingle that no other candidate has can't be shared, so the count of the
 others bounds every overlap.  That spares most comparisons within large families
-of copies that were each edited a little too much, and loses no link.
+of copies that were each edited a little too much, and loses no link.  What the
+first leaders leave open is also held as its difference from one set of the
+family: two sets whose differences can't have enough in common aren't compared.
 
 A null or blank text has no shingles and no links.  A row without an id stays
 by itself and is kept.  Rows that repeat an id share its component.
@@ -35,6 +37,8 @@ SIDE = 7
 PAIR = 2
 HASHES = 2 * SIDE * PAIR
 LEADERS_GROWTH = 4
+BASE_STEPS = 2
+DIFFERENCE = ("base", "apart", "loose")
 #: Bytes of text whose codes a task holds at a time.
 SLICE = 4 << 20
 
@@ -182,6 +186,37 @@ def common_shingles(sets: DataFrame) -> DataFrame:
     return sizes.join(own, "node", "left").select("node", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def differing_codes(a: pa.Array, b: pa.Array) -> pa.Array:
+    """The codes that only one of two sorted sets has."""
+    out = [np.setxor1d(np.frombuffer(x.as_buffer(), np.int64), np.frombuffer(y.as_buffer(), np.int64), True) for x, y in zip(a, b, strict=True)]
+    ends = np.cumsum([0] + [len(codes) for codes in out])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *out])))
+
+
+def differences(live: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per node a ``base``, in how many codes the two differ (``apart``), and how many of those others can share (``loose``).
+
+    A family's nodes mostly get the same base: the least edited node within a
+    few steps over common keys.  Two sets that differ from one base in ``d``
+    and ``e`` codes, ``s`` of them the same, differ from each other in
+    ``d + e - 2 s``.  Nodes with several sets get no base.
+    """
+    places = live.select("key", "node").distinct()
+    best = live.select("node", F.struct((1 - F.col("common") / F.col("size")).alias("e"), F.xxhash64("node").alias("h"), "node").alias("best")).distinct()
+    for _ in range(BASE_STEPS):
+        near = places.join(best, "node").groupBy("key").agg(F.min("best").alias("best"))
+        best = stored(places.join(near, "key").groupBy("node").agg(F.min("best").alias("best")), "bases")
+    single = sets.groupBy("node").agg(F.count("*").alias("n")).where("n = 1").select("node")
+    single = sets.join(single, "node").select("node", "codes")
+    pairs = best.select("node", F.col("best.node").alias("base")).join(single.select(F.col("node").alias("base"), F.col("codes").alias("base_codes")), "base")
+    codes = stored(pairs.join(single, "node").select("node", "base", differing_codes("codes", "base_codes").alias("codes")), "differences")
+    alone = codes.select("node", "base", F.explode("codes").alias("code")).groupBy("base", "code").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+    alone = alone.where("node = last").groupBy("node").agg(F.count("*").alias("alone"))
+    apart = F.size("codes").cast("long")
+    return codes.join(alone, "node", "left").select("node", "base", apart.alias("apart"), (apart - F.coalesce("alone", F.lit(0))).alias("loose"))
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole sets share at least ``percent`` of their union."""
     for side in "ab":
@@ -219,7 +254,8 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
         "shingle-sets",
     )
     bounds = nodes.groupBy("node").agg(F.min("n_shingles").alias("size")).join(common_shingles(sets), "node")
-    live = stored(live.join(bounds.where(100 * F.col("common") >= percent * F.col("size")), "node"), "bounded-keys")
+    live = live.join(bounds.where(100 * F.col("common") >= percent * F.col("size")), "node")
+    live = stored(live.select("*", *(F.lit(None).cast("long").alias(c) for c in DIFFERENCE)), "bounded-keys")
     links = None
     leaders_per_key = 1
     roots = None
@@ -227,13 +263,16 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
         slot = F.pmod(F.xxhash64("node", F.lit(leaders_per_key)), F.lit(leaders_per_key))
         edited = 1 - F.col("common") / F.col("size")  # the least edited set of a family links with the most others
         leaders = live.groupBy("key", slot.alias("slot")).agg(
-            F.min(F.struct(edited.alias("e"), (-F.col("copies")).alias("c"), F.xxhash64("node").alias("h"), "node", "component", "size", "common")).alias("l")
-        ).select("key", F.col("l.node").alias("leader"), F.col("l.component").alias("leads"), F.col("l.size").alias("lead_size"), F.col("l.common").alias("lead_common"))
+            F.min(F.struct(edited.alias("e"), (-F.col("copies")).alias("c"), F.xxhash64("node").alias("h"), "node", "component", "size", "common", *DIFFERENCE)).alias("l")
+        ).select("key", F.col("l.node").alias("leader"), F.col("l.component").alias("leads"), *(F.col(f"l.{c}").alias(f"lead_{c}") for c in ("size", "common", *DIFFERENCE)))
         leaders = stored(leaders, "leaders")
+        least_apart = F.col("apart") + F.col("lead_apart") - 2 * F.least("loose", "lead_loose")
+        too_far = (F.col("base") == F.col("lead_base")) & ((100 + percent) * least_apart > (100 - percent) * (F.col("size") + F.col("lead_size")))
         pairs = (
             live.join(leaders, "key")
             .where("component != leads")
             .where((100 + percent) * F.least("common", "lead_common") >= percent * (F.col("size") + F.col("lead_size")))
+            .where(~F.coalesce(too_far, F.lit(False)))
             .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
             .distinct()
         )
@@ -246,6 +285,8 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
             rest = rest.withColumn("component", F.coalesce("component", "node")).select(live.columns)
         open_keys = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
         live = stored(rest.join(open_keys, "key", "left_semi"), "shared-keys")
+        if leaders_per_key == 1:  # what one leader for each key didn't settle
+            live = stored(live.drop(*DIFFERENCE).join(differences(live, sets), "node", "left").select(live.columns), "shared-keys")
         leaders_per_key *= LEADERS_GROWTH
     members = nodes.select(*digest, F.col("node"), "copies")
     if roots is not None:

@@ -50,6 +50,21 @@ def test_groups_equal_all_pairs(spark):
     assert got == _expected(rows)
 
 
+def test_large_family_equals_all_pairs(spark):
+    chance = random.Random(7)
+    base = ["w%d" % i for i in range(150)]
+    rows = []
+    for i in range(160):  # most copies are edited too much to link with the base; some of them share edits
+        edited = list(base)
+        for place in chance.sample(range(0, 150, 6), chance.choice((1, 2, 3, 3, 4, 5))):
+            edited[place] = "new%d" % chance.choice((place, chance.randrange(10**6)))
+        rows.append((i, " ".join(edited)))
+    expected = _expected(rows)
+    assert 5 < len({root for _, root, _ in expected.values()}) < 155
+    got = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == expected
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     got = {r.doc_id: r for r in near_duplicate_components(odd_docs).collect()}
     assert len(got) == 46 and got[44].component_id == got[45].component_id == 0 and not got[45].kept
