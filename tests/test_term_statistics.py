@@ -10,7 +10,7 @@ def _rows(df):
     return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
 
 
-@pytest.mark.parametrize("name", ["top_terms_per_document", "tfidf_weights", "keyword_scores"])
+@pytest.mark.parametrize("name", ["top_terms_per_document", "tfidf_weights", "keyword_scores", "document_vocabulary"])
 def test_terms_are_not_exchanged_and_long_filings_count_alike(spark, small, monkeypatch, name):
     df = getattr(jobs, name)(spark, small)
     ordinary = _rows(df)
