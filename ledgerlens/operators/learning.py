@@ -10,6 +10,7 @@ in the classifier and are left out of the clusters, which have no place for them
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -17,7 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.vectors import norm, safe_cosine
+from ledgerlens.functions.vectors import cosines, norm, safe_cosine
 
 DEFAULT_SEED = 7
 
@@ -107,28 +108,35 @@ def ivf_nearest(
 
 
 def keyword_cosine_features(vectors: DataFrame, keyword_rows: list) -> DataFrame:
-    """``features`` = unit vector followed by its cosine to every keyword vector."""
-    kvecs = F.array(*[F.array(*[F.lit(float(x)) for x in r["vector"]]) for r in keyword_rows])
-    cos = F.transform(kvecs, lambda k: safe_cosine(F.col("vector"), k))
-    n = norm(F.col("vector"))
-    unit = F.transform(F.col("vector"), lambda x: F.when(n > 0, x.cast("double") / n).otherwise(0.0))
-    return vectors.withColumn("features", array_to_vector(F.concat(unit, cos)))
+    """``features`` = unit vector followed by its cosine to every keyword vector; all vectors have one width."""
+    keys = [[float(x) for x in r["vector"]] for r in keyword_rows]
+
+    @F.arrow_udf("array<double>")
+    def features(batch: pa.Array) -> pa.Array:
+        own = batch.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+        lengths = np.sqrt(sum((x * x for x in own.T), np.zeros(len(own))))[:, None]
+        unit = np.divide(own, lengths, out=np.zeros_like(own), where=lengths > 0)
+        rows = np.hstack([unit, cosines(batch, keys)])
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32()), pa.array(rows.ravel()))
+
+    return vectors.withColumn("features", array_to_vector(features(F.col("vector"))))
 
 
 def train_value_classifier(labelled: DataFrame, keyword_rows: list, seed: int = DEFAULT_SEED):
     """Logistic regression of ``label`` on vector and keyword-cosine features.
 
     Trains on even ``rec_id`` and reports the area under the ROC curve on odd
-    ``rec_id``.  Returns ``(model, auc)``.
+    ``rec_id``.  Returns ``(model, auc)``.  The labelled vectors are kept while
+    they are read for the width, the training and the evaluation.
     """
-    data = keyword_cosine_features(labelled.filter(complete(F.col("vector"), usual_width(labelled))), keyword_rows).withColumn(
-        "label", F.col("label").cast("double")
-    )
+    labelled = labelled.select("rec_id", "vector", F.col("label").cast("double").alias("label")).persist()
+    data = keyword_cosine_features(labelled.filter(complete(F.col("vector"), usual_width(labelled))), keyword_rows)
     train = data.filter(F.col("rec_id") % 2 == 0)
     held = data.filter(F.col("rec_id") % 2 == 1)
     model = LogisticRegression(maxIter=100, regParam=0.01, featuresCol="features", labelCol="label").fit(train)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC")
     auc = evaluator.evaluate(model.transform(held)) if held.limit(1).count() else float("nan")
+    labelled.unpersist()
     return model, auc
 
 

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from ledgerlens.operators.learning import cluster_passage_vectors, ivf_nearest, score_passages, train_value_classifier
 
@@ -45,3 +46,16 @@ def test_clusters_and_classifier(vectors):
     scored = {r.rec_id: r.prob for r in score_passages(model, vectors, keys).collect()}
     assert len(scored) == 1204 and scored[2000] is not None
     assert [scored[i] for i in (2001, 2002, 2003)] == [None] * 3
+
+
+def test_training_computes_the_labelled_rows_once(spark, vectors):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def label(i):
+        computed.add(1)
+        return i // 2 % 8 < 3
+
+    labelled = vectors.where("rec_id < 1200").withColumn("label", label("rec_id"))
+    train_value_classifier(labelled, [Row(feature="T", keyword="a", vector=[1.0] * 12)])
+    assert computed.value == 1200
