@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.terms import by_text
+from ledgerlens.llm.words import slices
 
 FOLDS = 5
+#: Text whose features are held at a time; a longer text is still taken whole.
+SLICE_BYTES = 1 << 20
 
 
 def fold(doc_id: Column) -> Column:
@@ -36,7 +39,8 @@ def training_features(docs: DataFrame, labels: DataFrame, label: str, features:
 
     @F.arrow_udf("binary")
     def codes(texts: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for row in by_text(*features(texts), len(texts))], pa.binary())
+        parts = [texts[s.start : s.stop] for s in slices(texts, SLICE_BYTES)]
+        return pa.array([row.tobytes() for part in parts for row in by_text(*features(part), len(part))], pa.binary())
 
     texts = docs.select(F.col("doc_id").alias("_id"), F.col("text").alias("_text")).where(F.col("_text").isNotNull())
     rows = texts.join(F.broadcast(sample), "_id").select("_id", "_label", codes("_text").alias("_codes")).collect()

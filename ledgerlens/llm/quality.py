@@ -27,7 +27,7 @@ from ledgerlens.llm.words import slices
 TRAINING_ROWS = 8_000
 KEEP_FROM = 0.3
 #: Text whose n-grams are held at a time; a longer text is still scored whole.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SEGMENT = 1 << 17
 BASE = 0x5851F42D4C957F2D
@@ -138,7 +139,8 @@ def hashed_words(texts: pa.Array, space: np.ndarray = SPACE, shapes: bool = Fals
 
 def slices(texts: pa.Array, most: int = 8 << 20) -> list[slice]:
     """Row ranges of about ``most`` bytes each, so that the arrays made from a batch stay small."""
-    _, bounds = text_bytes(texts)
+    lengths = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
+    bounds = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
     out, first = [], 0
     while first < len(texts):
         to = max(first + 1, int(np.searchsorted(bounds, bounds[first] + most, "right")) - 1)

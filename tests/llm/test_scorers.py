@@ -5,6 +5,8 @@ import random
 import pytest
 
 from ledgerlens.llm import quality, toxicity
+from ledgerlens.llm.labelled import SLICE_BYTES, training_features
+from ledgerlens.llm.terms import term_codes
 from pyspark.sql import functions as F
 
 NAMES = ("zorb", "quib", "flin")  # invented insults
@@ -55,3 +57,17 @@ def test_odd_texts_and_no_labels(labelled, odd_docs, no_docs):
         assert no_docs.select(score(model, F.col("text"))).count() == 0
         untrained = fit(docs, labels.where("false"))
         assert {r[0] for r in odd_docs.select(score(untrained, F.col("text"))).collect()} == {0.5}
+
+
+def test_training_features_of_a_large_batch_are_made_in_parts(spark):
+    most = 2 * SLICE_BYTES
+
+    def bounded(texts):
+        if texts.nbytes > most:
+            raise ValueError("too much text at once")
+        return term_codes(texts)
+
+    docs = spark.range(0, 60, 1, 1).selectExpr("id AS doc_id", "repeat(concat('word', id, ' '), 15000) AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS quality")
+    rows, found = training_features(docs, labels, "quality", bounded, 1000)
+    assert len(rows) == len(found) > 40 and len({row.tobytes() for row in rows}) == len(rows) and all(len(row) == 1 for row in rows)
