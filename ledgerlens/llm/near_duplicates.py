@@ -36,7 +36,8 @@ SHINGLE_WORDS = 5
 SIDE = 7
 PAIR = 2
 HASHES = 2 * SIDE * PAIR
-LEADERS_GROWTH = 4
+#: Every round costs a dozen exchanges, however few sets are left, so the leaders of a key grow quickly.
+LEADERS_GROWTH = 16
 BASE_STEPS = 2
 DIFFERENCE = ("base", "apart", "loose")
 #: Bytes of text whose codes a task holds at a time.

@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from ledgerlens.llm import near_duplicates
 from ledgerlens.llm.near_duplicates import near_duplicate_components
 
 
@@ -65,6 +66,22 @@ def test_large_family_equals_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == expected
 
 
+def test_a_family_without_links_takes_few_rounds(spark, monkeypatch):
+    rounds = []
+    stored = near_duplicates.stored
+    monkeypatch.setattr(near_duplicates, "stored", lambda df, name: (rounds.append(1) if name == "leaders" else None, stored(df, name))[1])
+    base = ["w%d" % i for i in range(150)]
+    rows = []
+    for i in range(150):  # any two share 120 to 130 of about 170 shingles, and every edit is another text's as well
+        edited = list(base)
+        for place in (10 + i % 5 * 6, 60 + i // 5 % 5 * 6, 110 + i // 25 * 6):
+            edited[place] = "new%d" % (i % 75)
+        rows.append((i, " ".join(edited)))
+    got = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == _expected(rows)
+    assert 2 <= len(rounds) <= 4
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     got = {r.doc_id: r for r in near_duplicate_components(odd_docs).collect()}
     assert len(got) == 46 and got[44].component_id == got[45].component_id == 0 and not got[45].kept
