@@ -36,6 +36,11 @@ BEST = 4
 LONGEST = 64
 CHUNK = 16_384
 SPACE_MARK = "▁"
+#: Bytes of text that a task encodes at a time, and id lists that it decodes at a time.
+SLICE = 1 << 20
+LISTS = 500
+#: Bytes of units whose lattices a worker remembers; a lattice takes about a kilobyte for each.
+UNITS_HELD = 1 << 15
 
 Edge = tuple[int, int, tuple[int, ...], float]
 
@@ -73,12 +78,22 @@ class PieceModel:
             self.by_size[size] = codes[order], np.array([i for _, i, _ in rows], np.int32)[order], np.array([s for *_, s in rows])[order]
             self.seen[self.slot(codes)] = True
         self.longest = max((len(p) for p in self.pieces), default=0)
-        self.lattice = lru_cache(200_000)(self._lattice)
+        self.lattices: dict[bytes, tuple[list[list[Edge]], list[float]]] = {}
+        self.held = 0
 
     @staticmethod
     def slot(codes: np.ndarray) -> np.ndarray:
         return (codes >> np.uint64(44)).view(np.int64)
 
+    def lattice(self, unit: bytes) -> tuple[list[list[Edge]], list[float]]:
+        """The lattice of a unit, remembered until those of too many bytes are held."""
+        if unit not in self.lattices:
+            if self.held + len(unit) > UNITS_HELD:
+                self.lattices, self.held = {}, 0
+            self.lattices[unit] = self._lattice(unit)
+            self.held += len(unit)
+        return self.lattices[unit]
+
     def _lattice(self, unit: bytes) -> tuple[list[list[Edge]], list[float]]:
         """Edges into each byte position (from, to, ids, score), and the best score up to it."""
         into: list[list[Edge]] = [[] for _ in range(len(unit) + 1)]
@@ -276,15 +291,20 @@ def piece_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
+def encoded_slices(path: str, batches: Iterator[pa.Array], n: int) -> Iterator[pa.Array]:
+    """Encodings of all texts, passed on slice by slice, so that no more than one slice's are held."""
+    model = piece_model(path)
+    for texts in batches:
+        for part in slices(texts, SLICE):
+            yield model.encode(texts[part], n)
+
+
 def encode_pieces(path: str, text: Column, n: int = BEST) -> Column:
     """Best ids of each whole text, their score, and the next best encodings as edits."""
 
     @F.arrow_udf(ENCODED)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = piece_model(path)
-        for texts in batches:
-            parts = [model.encode(texts[s.start : s.stop], n) for s in slices(texts, 4 << 20)]
-            yield pa.concat_arrays(parts) if parts else model.encode(texts, n)
+        yield from encoded_slices(path, batches, n)
 
     return encode(text)
 
@@ -296,7 +316,7 @@ def decode_pieces(path: str, ids: Column) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = piece_model(path)
         for lists in batches:
-            parts = [model.decode(lists[i : i + 500]) for i in range(0, len(lists), 500)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+            for first in range(0, len(lists), LISTS):
+                yield model.decode(lists[first : first + LISTS])
 
     return decode(ids)

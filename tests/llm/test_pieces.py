@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from ledgerlens.llm.pieces import UNITS_HELD, PieceModel, decode_pieces, encode_pieces, encoded_slices
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -50,6 +50,22 @@ def test_texts_come_back(spark, odd_docs, no_docs):
     assert no_docs.select(encode_pieces(PATH, F.col("text"))).count() == 0
 
 
+def test_memory_doesnt_grow_with_the_texts():
+    model, chance = PieceModel(PATH), random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = [" ".join("".join(chance.choices(letters, k=12)) for _ in range(4)) for _ in range(2_000)]
+    rows = model.encode(pa.array(texts)).to_pylist()
+    assert sum(map(len, model.lattices)) == model.held <= UNITS_HELD
+    assert rows[:50] == PieceModel(PATH).encode(pa.array(texts[:50])).to_pylist()
+
+
+def test_encodings_are_passed_on_by_slice():
+    texts = pa.array(["some words to encode " * 100] * 1_200 + [None])
+    parts = list(encoded_slices(PATH, iter([texts, texts[:0]]), 4))
+    assert len(parts) == 3 and sum(map(len, parts)) == len(texts)
+    assert pa.concat_arrays(parts).to_pylist() == PieceModel(PATH).encode(texts).to_pylist()
+
+
 def test_long_text_without_spaces():
     model, chance = PieceModel(PATH), random.Random(5)
     text = "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=60_000)) + "x" * 20_000 + "ab" * 10_000
