@@ -40,6 +40,9 @@ HASHES = 2 * SIDE * PAIR
 LEADERS_GROWTH = 16
 BASE_STEPS = 2
 DIFFERENCE = ("base", "apart", "loose")
+SIDES = ("sides_a", "sides_b")
+#: What is known of a set once its key had its first leader, and the types.
+LATER = dict.fromkeys(DIFFERENCE, "long") | dict.fromkeys(SIDES, "array<long>")
 #: Bytes of text whose codes a task holds at a time.
 SLICE = 4 << 20
 
@@ -218,6 +221,27 @@ def differences(live: DataFrame, sets: DataFrame) -> DataFrame:
     return codes.join(alone, "node", "left").select("node", "base", apart.alias("apart"), (apart - F.coalesce("alone", F.lit(0))).alias("loose"))
 
 
+def leader_pairs(live: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
+    """Each node with the leaders of its keys, as ``a`` and ``b``, where the two may be similar enough.
+
+    Once the keys of a node are known, a pair is made only under the first key
+    that both have, however many they share.  There the two stay together until
+    one of them leads or both are in one component.
+    """
+    least_apart = F.col("apart") + F.col("lead_apart") - 2 * F.least("loose", "lead_loose")
+    too_far = (F.col("base") == F.col("lead_base")) & ((100 + percent) * least_apart > (100 - percent) * (F.col("size") + F.col("lead_size")))
+    first_key = F.xxhash64(*(F.get(F.array_intersect(c, f"lead_{c}"), F.lit(0)) for c in SIDES))
+    elsewhere = F.col("sides_a").isNotNull() & F.col("lead_sides_a").isNotNull() & (F.col("key") != first_key)
+    return (
+        live.join(leaders, "key")
+        .where("component != leads")
+        .where((100 + percent) * F.least("common", "lead_common") >= percent * (F.col("size") + F.col("lead_size")))
+        .where(~F.coalesce(too_far, F.lit(False)))
+        .where(~elsewhere)
+        .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
+    )
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole sets share at least ``percent`` of their union."""
     for side in "ab":
@@ -238,7 +262,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
     nodes = stored(
         sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy(*digest)
-        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("sides_a", "sides_b"))),
+        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in SIDES)),
         "shingle-nodes",
     )
     # One id may stand on several texts; then it is one node for each set, and they share a component.
@@ -256,7 +280,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
     )
     bounds = nodes.groupBy("node").agg(F.min("n_shingles").alias("size")).join(common_shingles(sets), "node")
     live = live.join(bounds.where(100 * F.col("common") >= percent * F.col("size")), "node")
-    live = stored(live.select("*", *(F.lit(None).cast("long").alias(c) for c in DIFFERENCE)), "bounded-keys")
+    live = stored(live.select("*", *(F.lit(None).cast(kind).alias(c) for c, kind in LATER.items())), "bounded-keys")
     links = None
     leaders_per_key = 1
     roots = None
@@ -264,20 +288,10 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
         slot = F.pmod(F.xxhash64("node", F.lit(leaders_per_key)), F.lit(leaders_per_key))
         edited = 1 - F.col("common") / F.col("size")  # the least edited set of a family links with the most others
         leaders = live.groupBy("key", slot.alias("slot")).agg(
-            F.min(F.struct(edited.alias("e"), (-F.col("copies")).alias("c"), F.xxhash64("node").alias("h"), "node", "component", "size", "common", *DIFFERENCE)).alias("l")
-        ).select("key", F.col("l.node").alias("leader"), F.col("l.component").alias("leads"), *(F.col(f"l.{c}").alias(f"lead_{c}") for c in ("size", "common", *DIFFERENCE)))
+            F.min(F.struct(edited.alias("e"), (-F.col("copies")).alias("c"), F.xxhash64("node").alias("h"), "node", "component", "size", "common", *LATER)).alias("l")
+        ).select("key", F.col("l.node").alias("leader"), F.col("l.component").alias("leads"), *(F.col(f"l.{c}").alias(f"lead_{c}") for c in ("size", "common", *LATER)))
         leaders = stored(leaders, "leaders")
-        least_apart = F.col("apart") + F.col("lead_apart") - 2 * F.least("loose", "lead_loose")
-        too_far = (F.col("base") == F.col("lead_base")) & ((100 + percent) * least_apart > (100 - percent) * (F.col("size") + F.col("lead_size")))
-        pairs = (
-            live.join(leaders, "key")
-            .where("component != leads")
-            .where((100 + percent) * F.least("common", "lead_common") >= percent * (F.col("size") + F.col("lead_size")))
-            .where(~F.coalesce(too_far, F.lit(False)))
-            .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-            .distinct()
-        )
-        found = stored(similar_pairs(pairs, sets, percent), "near-duplicate-links")
+        found = stored(similar_pairs(leader_pairs(live, leaders, percent).distinct(), sets, percent), "near-duplicate-links")
         links = found if links is None else links.unionByName(found)
         rest = live.join(leaders.select("key", F.col("leader").alias("node")), ["key", "node"], "left_anti")
         if not found.isEmpty():
@@ -287,7 +301,9 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
         open_keys = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
         live = stored(rest.join(open_keys, "key", "left_semi"), "shared-keys")
         if leaders_per_key == 1:  # what one leader for each key didn't settle
-            live = stored(live.drop(*DIFFERENCE).join(differences(live, sets), "node", "left").select(live.columns), "shared-keys")
+            single = nodes.groupBy("node").agg(F.count("*").alias("n"), *(F.first(c).alias(c) for c in SIDES)).where("n = 1")
+            known = live.drop(*LATER).join(differences(live, sets), "node", "left").join(single, "node", "left")
+            live = stored(known.select(live.columns), "shared-keys")
         leaders_per_key *= LEADERS_GROWTH
     members = nodes.select(*digest, F.col("node"), "copies")
     if roots is not None:

@@ -82,6 +82,30 @@ def test_a_family_without_links_takes_few_rounds(spark, monkeypatch):
     assert 2 <= len(rounds) <= 4
 
 
+def test_pairs_of_a_family_are_made_once(spark, monkeypatch):
+    made = []
+    leader_pairs = near_duplicates.leader_pairs
+
+    def counted(*args):
+        pairs = leader_pairs(*args)
+        made.append((pairs.count(), pairs.distinct().count()))
+        return pairs
+
+    monkeypatch.setattr(near_duplicates, "leader_pairs", counted)
+    base = ["w%d" % i for i in range(150)]
+    rows = []
+    for i in range(60):  # any two share most of their keys, and about 84 percent of their shingles
+        edited = list(base)
+        for place in (10 + i % 5 * 6, 60 + i // 5 % 5 * 6):
+            edited[place] = "new%d" % (i % 30)
+        rows.append((i, " ".join(edited)))
+    got = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == _expected(rows)
+    later = made[1:]
+    assert sum(distinct for _, distinct in later) > 100
+    assert all(rows <= 2 * distinct for rows, distinct in later)  # twice if both lead
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     got = {r.doc_id: r for r in near_duplicate_components(odd_docs).collect()}
     assert len(got) == 46 and got[44].component_id == got[45].component_id == 0 and not got[45].kept
