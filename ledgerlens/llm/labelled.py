@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,8 @@ from ledgerlens.llm.words import slices
 FOLDS = 5
 #: Text whose features are held at a time; a longer text is still taken whole.
 SLICE_BYTES = 1 << 20
+#: Codes are counted in parts by their first bits, as counting takes several times the memory of the codes.
+PART_BITS = 4
 
 
 def fold(doc_id: Column) -> Column:
@@ -43,17 +46,20 @@ def training_features(docs: DataFrame, labels: DataFrame, label: str, features:
         return pa.array([row.tobytes() for part in parts for row in by_text(*features(part), len(part))], pa.binary())
 
     texts = docs.select(F.col("doc_id").alias("_id"), F.col("text").alias("_text")).where(F.col("_text").isNotNull())
-    rows = texts.join(F.broadcast(sample), "_id").select("_id", "_label", codes("_text").alias("_codes")).collect()
-    rows.sort(key=lambda r: (r["_id"], r["_label"], r["_codes"]))
-    return [np.frombuffer(r["_codes"], np.uint64) for r in rows], np.array([r["_label"] for r in rows], np.int8)
+    rows = texts.join(F.broadcast(sample), "_id").select("_id", "_label", codes("_text").alias("_codes")).toArrow().combine_chunks()
+    order = pc.sort_indices(rows, [(name, "ascending") for name in rows.column_names])
+    found = rows["_codes"]
+    return [np.frombuffer(found[i].as_buffer(), np.uint64) for i in order.to_pylist()], rows["_label"].take(order).to_numpy().astype(np.int8)
 
 
 def frequent_codes(rows: list[np.ndarray], least: int) -> np.ndarray:
     """Sorted codes that at least ``least`` of the rows hold."""
-    if not rows:
-        return np.zeros(0, np.uint64)
-    codes, counts = np.unique(np.concatenate(rows), return_counts=True)
-    return codes[counts >= least]
+    found = [np.zeros(0, np.uint64)]
+    for part in range(1 << PART_BITS):
+        own = [row[row >> np.uint64(64 - PART_BITS) == part] for row in rows]
+        codes, counts = np.unique(np.concatenate([found[0][:0], *own]), return_counts=True)
+        found.append(codes[counts >= least])
+    return np.concatenate(found)
 
 
 def telling_codes(rows: list[np.ndarray], labels: np.ndarray, least: int, evidence: float) -> np.ndarray:

@@ -74,7 +74,7 @@ def fit_rows(rows: list[np.ndarray], labels: np.ndarray, least: int = 5) -> Qual
         share = (float(labels.sum()) + 1) / (len(labels) + 2)
         return QualityModel(np.zeros(0, np.uint64), none, none, 0.0, float(np.log(share / (1 - share))))
     codes = frequent_codes(rows, least)
-    at = [positions(r, codes) for r in rows]
+    at = [positions(r, codes).astype(np.int32) for r in rows]
 
     def fitted(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         counts = np.ones((2, len(codes)))

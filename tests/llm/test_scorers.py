@@ -1,11 +1,13 @@
 """Learned scorers: held-out accuracy on invented texts, odd rows, and missing training data."""
 
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from ledgerlens.llm import quality, toxicity
-from ledgerlens.llm.labelled import SLICE_BYTES, training_features
+from ledgerlens.llm.labelled import SLICE_BYTES, frequent_codes, training_features
 from ledgerlens.llm.terms import term_codes
 from pyspark.sql import functions as F
 
@@ -71,3 +73,15 @@ def test_training_features_of_a_large_batch_are_made_in_parts(spark):
     labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS quality")
     rows, found = training_features(docs, labels, "quality", bounded, 1000)
     assert len(rows) == len(found) > 40 and len({row.tobytes() for row in rows}) == len(rows) and all(len(row) == 1 for row in rows)
+
+
+def test_counting_codes_takes_less_memory_than_the_codes():
+    chance = np.random.default_rng(4)
+    common = chance.integers(0, 1 << 64, 3_000, np.uint64)
+    rows = [np.unique(np.concatenate([chance.choice(common, 500), chance.integers(0, 1 << 64, 500, np.uint64)])) for _ in range(2_000)]
+    tracemalloc.start()
+    found = frequent_codes(rows, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.tolist() == sorted(common.tolist())
+    assert peak < sum(row.nbytes for row in rows)
