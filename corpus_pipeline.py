@@ -61,8 +61,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Best and next best piece ids of each text, and the text that they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = docs.select("doc_id", pieces.encode_pieces(path, F.col("text")).alias("_pieces"))
-    return encoded.select("doc_id", "_pieces.*", pieces.decode_pieces(path, F.col("_pieces.ids")).alias("text"))
+    return docs.select("doc_id", pieces.encode_and_decode_pieces(path, F.col("text")).alias("_pieces")).select("doc_id", "_pieces.*")
 
 
 STAGES = [

@@ -285,6 +285,9 @@ ENCODED = (
 )
 
 
+DECODED = T.StructType([*ENCODED.fields, T.StructField("text", T.StringType())])
+
+
 @lru_cache(2)
 def piece_model(path: str) -> PieceModel:
     """The model of a file, loaded once in each worker process."""
@@ -299,6 +302,13 @@ def encoded_slices(path: str, batches: Iterator[pa.Array], n: int) -> Iterator[p
             yield model.encode(texts[part], n)
 
 
+def decoded_slices(path: str, lists: pa.Array) -> Iterator[pa.Array]:
+    """Texts of all id lists, some lists at a time."""
+    model = piece_model(path)
+    for first in range(0, len(lists), LISTS):
+        yield model.decode(lists[first : first + LISTS])
+
+
 def encode_pieces(path: str, text: Column, n: int = BEST) -> Column:
     """Best ids of each whole text, their score, and the next best encodings as edits."""
 
@@ -314,9 +324,23 @@ def decode_pieces(path: str, ids: Column) -> Column:
 
     @F.arrow_udf(T.StringType())
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = piece_model(path)
         for lists in batches:
-            for first in range(0, len(lists), LISTS):
-                yield model.decode(lists[first : first + LISTS])
+            yield from decoded_slices(path, lists)
 
     return decode(ids)
+
+
+def encode_and_decode_pieces(path: str, text: Column, n: int = BEST) -> Column:
+    """What :func:`encode_pieces` gives, and as ``text`` what :func:`decode_pieces` makes of the best ids.
+
+    Each task needs one Python worker for both.  Two steps, one after the other,
+    take two, and Spark keeps all workers with what they have loaded.
+    """
+
+    @F.arrow_udf(DECODED)
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for encoded in encoded_slices(path, batches, n):
+            texts = pa.concat_arrays([pa.array([], pa.string()), *decoded_slices(path, encoded.field("ids"))])
+            yield pa.StructArray.from_arrays([*encoded.flatten(), texts], DECODED.names)
+
+    return both(text)

@@ -74,10 +74,10 @@ def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_pieces(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
     """Best and next best SentencePiece encodings of each document, and whether decoding gives its text back."""
     path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = _read(spark, root, "documents").select("doc_id", "text", pieces.encode_pieces(path, F.col("text")).alias("e"))
+    encoded = _read(spark, root, "documents").select("doc_id", "text", pieces.encode_and_decode_pieces(path, F.col("text")).alias("e"))
     return encoded.select(
         "doc_id", F.size("e.ids").cast("long").alias("n_pieces"), "e.ids", "e.score", "e.others",
-        (pieces.decode_pieces(path, F.col("e.ids")) == F.coalesce("text", F.lit(""))).alias("round_trip"),
+        (F.col("e.text") == F.coalesce("text", F.lit(""))).alias("round_trip"),
     )
 
 

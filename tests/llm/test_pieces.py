@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlens.llm.pieces import UNITS_HELD, PieceModel, decode_pieces, encode_pieces, encoded_slices
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -50,6 +51,16 @@ def test_texts_come_back(spark, odd_docs, no_docs):
     assert no_docs.select(encode_pieces(PATH, F.col("text"))).count() == 0
 
 
+def test_one_worker_encodes_and_decodes(spark, odd_docs, no_docs, capsys):
+    rows = corpus_pipeline.encode_texts(spark, odd_docs, "")
+    rows.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    apart = odd_docs.select("doc_id", encode_pieces(PATH, F.col("text")).alias("e")).select("doc_id", "e.*", decode_pieces(PATH, F.col("e.ids")).alias("text"))
+    assert rows.schema == apart.schema
+    assert sorted(rows.collect(), key=lambda r: r.doc_id) == sorted(apart.collect(), key=lambda r: r.doc_id)
+    assert corpus_pipeline.encode_texts(spark, no_docs, "").count() == 0
+
+
 def test_memory_doesnt_grow_with_the_texts():
     model, chance = PieceModel(PATH), random.Random(8)
     letters = "abcdefghijklmnopqrstuvwxyz"
